@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farfield.operators import profile, quality
 from farfield.session import scratch_path
-from farfield.sources import tables
+from farfield.sources import feed, tables
 
 
 def run_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,16 @@ def run_validate_connections(
         quality.validate_connections(tables.connections(spark, root)), path
     )
     return spark.read.parquet(path)
+
+
+def run_ingest_connection_files(
+    spark: SparkSession, root: str, landing: str | None = None
+) -> DataFrame:
+    """Load the delivered lines into a landing table; return the typed rows."""
+    path = landing or scratch_path(spark, "landing")
+    good, _ = feed.ingest_feed(spark, tables.feed_lines(spark, root), path)
+    return good
+
+
+def run_reject_connection_lines(spark: SparkSession, root: str) -> DataFrame:
+    return feed.rejected_lines(feed.parse_feed_lines(tables.feed_lines(spark, root)))
