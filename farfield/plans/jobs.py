@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farfield.operators import profile, quality
+from farfield.plans import features
 from farfield.session import scratch_path
 from farfield.sources import feed, tables
 
@@ -93,3 +94,27 @@ def run_ingest_connection_files(
 
 def run_reject_connection_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed.rejected_lines(feed.parse_feed_lines(tables.feed_lines(spark, root)))
+
+
+def run_index_categories(spark: SparkSession, root: str) -> DataFrame:
+    return features.vocabulary(tables.connections(spark, root))
+
+
+def run_one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    return features.one_hot_encode(tables.connections(spark, root))
+
+
+def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    model = features.FeatureModel(list(features.NUMERIC_FIELDS), [])
+    return model.transform(tables.connections(spark, root))
+
+
+def run_standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    conns = tables.connections(spark, root)
+    model = features.fit_feature_model(conns, categorical=[], scale=True)
+    return model.transform(conns)
+
+
+def run_mixed_features(spark: SparkSession, root: str) -> DataFrame:
+    conns = tables.connections(spark, root)
+    return features.fit_feature_model(conns).transform(conns)
