@@ -75,15 +75,14 @@ def write_quarantine(problems: DataFrame, path: str) -> None:
 
 def dedupe_connections(log: DataFrame, key: str = "conn_id") -> DataFrame:
     """The log with each delivered record kept once, columns unchanged."""
-    return distinct_connections(log, key)
+    return distinct_connections(log, None, key)
 
 
 def write_deduped(log: DataFrame, path: str, key: str = "conn_id") -> None:
     """Write the de-duplicated log to ``path``, replacing an earlier run.
 
     The output depends only on the input rows, so a rerun writes the same
-    table.  Rows are hash-partitioned by the key, which spreads the write
-    evenly and lets later jobs find a record by key.
+    table, replacing the earlier one.
     """
     dedupe_connections(log, key).write.mode("overwrite").parquet(path)
 

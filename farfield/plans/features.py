@@ -7,7 +7,8 @@ vectoriser behind every model in the library.
 
 Fitting a ``FeatureModel`` takes two aggregations over the connections: value
 counts per categorical field (partially aggregated, so a flood value costs
-nothing extra) and one global pass of ``stddev_samp`` per numeric field.
+nothing extra) and one pass of MLlib's ``Summarizer`` for the per-dimension
+sample standard deviations.
 Only model-sized results reach the driver: the vocabularies and one deviation
 per dimension.  Applying the model is a single projection of built-in
 expressions with the vocabulary and deviations inlined as literals, so it
@@ -20,6 +21,8 @@ import json
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,19 +204,16 @@ def fit_feature_model(
                 f"categorical fields {categorical} have more than {MAX_SLOTS} values"
             )
         model = FeatureModel.from_tables(numeric, categorical, collected, None)
-        counts = {(r["field"], r["value"]): r["count"] for r in collected}
     if not scale:
         return model
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(numeric)],
-    ).first()
-    n = stats["_n"]
-    devs = [_clean(stats[f"_s{i}"]) for i in range(len(numeric))]
-    for f in categorical:
-        for v in model.slots(f):
-            devs.append(_indicator_deviation(counts[(f, v)], n))
-    model.deviations = devs
+    # One pass of MLlib's Summarizer: a single vector-valued aggregation
+    # buffer with a numerically stable merge, whatever the dimension count.
+    raw = rows.select(array_to_vector(model.vector()).alias("_v"))
+    stats = raw.select(Summarizer.metrics("std", "count").summary(F.col("_v")).alias("s")).first()["s"]
+    if stats is None or not stats["count"]:
+        model.deviations = [0.0] * model.size
+    else:
+        model.deviations = [_clean(x) for x in stats["std"].toArray()]
     return model
 
 
@@ -221,13 +221,6 @@ def _clean(s) -> float:
     return 0.0 if s is None or math.isnan(s) else float(s)
 
 
-def _indicator_deviation(c: int, n: int) -> float:
-    """Sample standard deviation of a 0/1 column with ``c`` ones in ``n`` rows."""
-    if n < 2:
-        return 0.0
-    return math.sqrt(c * (n - c) / (n * (n - 1)))
-
-
 def vector_schema() -> T.ArrayType:
     return T.ArrayType(T.DoubleType(), containsNull=False)
 

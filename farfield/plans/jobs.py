@@ -14,44 +14,52 @@ from pyspark.sql import DataFrame, SparkSession
 from farfield.operators import profile, quality
 from farfield.plans import features
 from farfield.session import scratch_path
+from farfield.schema import CATEGORICAL_FIELDS, FIELD_NAMES, NUMERIC_FIELDS
 from farfield.sources import feed, tables
 
+LABELS = ["label"]
+PROFILE = ["label", "protocol_type"]
+
 
 def run_row_count(spark: SparkSession, root: str) -> DataFrame:
     return profile.row_count(tables.conn_log(spark, root))
 
 
 def run_label_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return profile.label_distribution(tables.connections(spark, root))
+    return profile.label_distribution(tables.connections(spark, root, LABELS))
 
 
 def run_label_counts(spark: SparkSession, root: str) -> DataFrame:
-    return profile.label_counts(tables.connections(spark, root), top=25)
+    return profile.label_counts(tables.connections(spark, root, LABELS), top=25)
 
 
 def run_label_byte_profile(
     spark: SparkSession, root: str, protocol: str = "icmp"
 ) -> DataFrame:
-    return profile.label_byte_profile(tables.connections(spark, root), protocol)
+    return profile.label_byte_profile(
+        tables.connections(spark, root, PROFILE + ["src_bytes", "dst_bytes"]), protocol
+    )
 
 
 def run_protocol_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return profile.protocol_distribution(tables.connections(spark, root))
+    return profile.protocol_distribution(tables.connections(spark, root, PROFILE))
 
 
 def run_labels_by_protocol(
     spark: SparkSession, root: str, protocol: str = "tcp"
 ) -> DataFrame:
-    return profile.labels_by_protocol(tables.connections(spark, root), protocol)
+    return profile.labels_by_protocol(tables.connections(spark, root, PROFILE), protocol)
 
 
 def run_service_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return profile.service_distribution(tables.connections(spark, root))
+    return profile.service_distribution(
+        tables.connections(spark, root, PROFILE + ["service"])
+    )
 
 
 def run_attack_category_distribution(spark: SparkSession, root: str) -> DataFrame:
     return profile.attack_category_distribution(
-        tables.connections(spark, root), tables.attack_types(spark, root)
+        tables.connections(spark, root, PROFILE), tables.attack_types(spark, root)
     )
 
 
@@ -78,7 +86,7 @@ def run_validate_connections(
     """Write records that break a rule to a quarantine table and return it."""
     path = quarantine or scratch_path(spark, "connection-problems")
     quality.write_quarantine(
-        quality.validate_connections(tables.connections(spark, root)), path
+        quality.validate_connections(tables.connections(spark, root, FIELD_NAMES)), path
     )
     return spark.read.parquet(path)
 
@@ -97,24 +105,24 @@ def run_reject_connection_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_index_categories(spark: SparkSession, root: str) -> DataFrame:
-    return features.vocabulary(tables.connections(spark, root))
+    return features.vocabulary(tables.connections(spark, root, CATEGORICAL_FIELDS))
 
 
 def run_one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
-    return features.one_hot_encode(tables.connections(spark, root))
+    return features.one_hot_encode(tables.connections(spark, root, CATEGORICAL_FIELDS))
 
 
 def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:
     model = features.FeatureModel(list(features.NUMERIC_FIELDS), [])
-    return model.transform(tables.connections(spark, root))
+    return model.transform(tables.connections(spark, root, NUMERIC_FIELDS))
 
 
 def run_standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    conns = tables.connections(spark, root)
+    conns = tables.connections(spark, root, NUMERIC_FIELDS)
     model = features.fit_feature_model(conns, categorical=[], scale=True)
     return model.transform(conns)
 
 
 def run_mixed_features(spark: SparkSession, root: str) -> DataFrame:
-    conns = tables.connections(spark, root)
+    conns = tables.connections(spark, root, NUMERIC_FIELDS + CATEGORICAL_FIELDS)
     return features.fit_feature_model(conns).transform(conns)

@@ -26,21 +26,34 @@ def conn_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "conn_log").select(*CONN_LOG_COLUMNS)
 
 
-def distinct_connections(log: DataFrame, key: str = "conn_id") -> DataFrame:
-    """One row per connection record.
-
-    A record delivered twice repeats every column, so keeping any one copy per
-    key is exact.  The plan is a hash aggregate on the key: one shuffle whose
-    width Catalyst prunes to the columns the caller goes on to use.  Record
-    ids are random 63-bit values delivered at most a few times each, so the
-    shuffle is evenly spread however skewed the other columns are.
+def distinct_connections(
+    log: DataFrame, columns: list[str] | tuple[str, ...] | None = None, key: str = "conn_id"
+) -> DataFrame:
+    """One row per connection record, with ``key`` and ``columns`` (default all).
+
+    A record delivered twice repeats every column, so the distinct rows of
+    any projection that contains the key are exactly one per record.  The
+    plan is a hash aggregate keyed on the projected columns, with no
+    aggregate buffers: one shuffle as wide as the columns the caller asked
+    for, and partial aggregation already drops copies that share a
+    partition.  Projecting *before* de-duplication matters: Catalyst cannot
+    prune columns through ``dropDuplicates``, which would carry every column
+    through a sort-based aggregate.  Record ids are random 63-bit values
+    delivered at most a few times each, so the shuffle is evenly spread
+    however skewed the other columns are.
     """
-    return log.dropDuplicates([key])
-
-
-def connections(spark: SparkSession, root: str) -> DataFrame:
-    """The connection log with each record once."""
-    return distinct_connections(conn_log(spark, root))
+    if columns is None:
+        cols = list(log.columns)
+    else:
+        cols = [key] + [c for c in columns if c != key]
+    return log.select(*cols).distinct()
+
+
+def connections(
+    spark: SparkSession, root: str, columns: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """The connection log with each record once, restricted to ``columns``."""
+    return distinct_connections(conn_log(spark, root), columns)
 
 
 def attack_types(spark: SparkSession, root: str) -> DataFrame:
