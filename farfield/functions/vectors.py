@@ -3,9 +3,9 @@
 Two shapes of work appear:
 
 * distance from a row to **one** given centre (its assigned cluster): the
-  centre arrives by a broadcast join on the cluster id and the distance is an
-  unrolled sum of built-in arithmetic over the array elements, so it runs in
-  whole-stage generated code;
+  centre arrives by a broadcast join on the cluster id and the distance is
+  built-in arithmetic over the array elements (unrolled for short vectors,
+  ``zip_with``/``aggregate`` for long ones), evaluated in the JVM;
 * the **nearest** of k centres: k × d arithmetic per row.  Unrolled, that
   expression would exceed the JVM's method size for realistic k, so the
   search runs vectorised in NumPy over Arrow batches, with the centres
@@ -24,8 +24,9 @@ from pyspark.sql.functions import pandas_udf
 # Most centre coordinates (k × d) shipped inside a nearest-centre function.
 MAX_CENTRE_VALUES = 5_000_000
 # Above this many dimensions the per-row distance uses higher-order functions
-# instead of an unrolled expression.
-MAX_UNROLLED_DIMS = 512
+# instead of an unrolled expression, whose generated code would outgrow the
+# JVM's 64 KB method limit and fall back to interpretation anyway.
+MAX_UNROLLED_DIMS = 64
 
 
 def _col(c: Column | str) -> Column:

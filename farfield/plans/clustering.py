@@ -57,6 +57,7 @@ class ClusterModel:
         tree, which need not end at the nearest centre.  Prediction runs in
         the JVM with the model broadcast, next to the scan.
         """
+        vectors = clusterable(vectors, self.distance, features)
         if self.mllib_model is None:
             return vectors.withColumn(
                 out, nearest_centre(features, self.centre_pairs(), self.distance)["cluster"]

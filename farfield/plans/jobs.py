@@ -126,3 +126,140 @@ def run_standard_scale(spark: SparkSession, root: str) -> DataFrame:
 def run_mixed_features(spark: SparkSession, root: str) -> DataFrame:
     conns = tables.connections(spark, root, NUMERIC_FIELDS + CATEGORICAL_FIELDS)
     return features.fit_feature_model(conns).transform(conns)
+
+
+# ---- modelling jobs ------------------------------------------------------------
+MODEL_COLUMNS = NUMERIC_FIELDS + CATEGORICAL_FIELDS + ["label"]
+
+
+def _vectors(spark: SparkSession, root: str, mixed: bool = True, scale: bool = True,
+             name: str = "vectors"):
+    """Fit a feature model on the connections and materialise its vectors."""
+    from farfield.plans.detector import vectorise
+
+    conns = tables.connections(spark, root, MODEL_COLUMNS)
+    fm = features.fit_feature_model(
+        conns, categorical=CATEGORICAL_FIELDS if mixed else [], scale=scale
+    )
+    return fm, vectorise(spark, conns, fm, name=name)
+
+
+def _centres_with_sizes(spark, model, assigned: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return model.centres_frame(spark).join(sizes, "cluster", "left").select(
+        "cluster", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "center"
+    )
+
+
+def run_kmeans_mixed(spark: SparkSession, root: str, k: int = 192, max_iter: int = 40,
+                     tol: float = 1e-5, seed: int = 42) -> DataFrame:
+    """The main model: ``(cluster, size, center)`` in the scaled mixed space."""
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root)
+    model = fit_clusters(vec, k, max_iter=max_iter, tol=tol, seed=seed)
+    return _centres_with_sizes(spark, model, model.assign(vec))
+
+
+def run_kmeans_cosine(spark: SparkSession, root: str, k: int = 187, max_iter: int = 40,
+                      tol: float = 1e-5, seed: int = 42) -> DataFrame:
+    """Cosine K-means on the mixed features: ``(cluster, size, center)``."""
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root)
+    model = fit_clusters(vec, k, distance="cosine", max_iter=max_iter, tol=tol, seed=seed)
+    return _centres_with_sizes(spark, model, model.assign(vec))
+
+
+def run_kmeans_bisecting(spark: SparkSession, root: str, k: int = 188, max_iter: int = 40,
+                         seed: int = 42) -> DataFrame:
+    """Bisecting K-means on the mixed features: ``(cluster, size, center)``."""
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root)
+    model = fit_clusters(vec, k, algorithm="bisecting", max_iter=max_iter, tol=None, seed=seed)
+    return _centres_with_sizes(spark, model, model.assign(vec))
+
+
+def run_cluster_centers(spark: SparkSession, root: str, k: int = 192, seed: int = 42) -> DataFrame:
+    """Centres of the main model, ``(cluster, center)``, in the scaled space."""
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root)
+    return fit_clusters(vec, k, seed=seed).centres_frame(spark)
+
+
+def run_kmeans_baseline_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """K-means with library defaults (k=2, 20 iterations, tolerance 1e-4) on raw
+    numerics: ``(cluster, center, label, count, rank)``, most frequent first."""
+    from pyspark.sql import functions as F
+
+    from farfield.functions.labels import label_key
+    from farfield.operators.contingency import cluster_label_counts, cluster_label_ranked
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
+    model = fit_clusters(vec, 2, max_iter=20, tol=1e-4, seed=seed)
+    assigned = model.assign(vec).select("cluster", label_key("label").alias("label_key"))
+    ranked = cluster_label_ranked(cluster_label_counts(assigned))
+    return (
+        model.centres_frame(spark)
+        .join(ranked, "cluster", "inner")
+        .select("cluster", "center", "label", "count", "rank")
+        .orderBy("cluster", "rank")
+    )
+
+
+def run_kmeans_formula(spark: SparkSession, root: str, k: int = 100, max_iter: int = 40,
+                       seed: int = 42) -> DataFrame:
+    """K-means (k-means|| start) on every raw numeric column: ``(conn_id, cluster)``."""
+    from farfield.plans.clustering import fit_clusters
+
+    _, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
+    model = fit_clusters(vec, k, max_iter=max_iter, seed=seed, init_mode="k-means||")
+    return model.assign(vec).select("conn_id", "cluster")
+
+
+def run_random_projection_3d(spark: SparkSession, root: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """Cluster raw numerics (k=100) and project every connection to ``x, y, z``."""
+    from farfield.plans.clustering import fit_clusters
+    from farfield.plans.projection import project_3d
+
+    fm, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
+    model = fit_clusters(vec, k, max_iter=40, seed=seed)
+    return project_3d(model.assign(vec), fm.size, seed=seed)
+
+
+def run_cluster_sample_projection(spark: SparkSession, root: str, k: int = 100,
+                                  fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Fit raw-numeric K-means, keep a 1% sample of assigned connections and
+    project it: ``(conn_id, cluster, sampled_in_cluster, x, y, z)``."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from farfield.plans.clustering import fit_clusters
+    from farfield.plans.projection import project_3d
+
+    fm, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
+    model = fit_clusters(vec, k, max_iter=40, seed=seed)
+    sample = model.assign(vec).sample(False, fraction, seed)
+    view = project_3d(sample, fm.size, seed=seed)
+    return view.withColumn(
+        "sampled_in_cluster", F.count(F.lit(1)).over(Window.partitionBy("cluster"))
+    ).select("conn_id", "cluster", "sampled_in_cluster", "x", "y", "z")
+
+
+def run_detect_anomalies(spark: SparkSession, root: str, k: int = 192, n: int = 100,
+                         out: str | None = None) -> DataFrame:
+    """Fit the main model, flag connections at least as far out as the n-th
+    farthest, write the detector, centres and flagged records; return
+    ``(conn_id, cluster, distance)`` of the flagged rows."""
+    from farfield.plans import detector
+
+    conns = tables.connections(spark, root, MODEL_COLUMNS)
+    det = detector.detect_anomalies(spark, conns, k=k, n=n)
+    path = out or scratch_path(spark, "detection")
+    detector.write_detection(spark, det, tables.connections(spark, root), path)
+    return spark.read.parquet(f"{path}/flagged").select("conn_id", "cluster", "distance")
