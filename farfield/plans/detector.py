@@ -198,3 +198,33 @@ def predict_label_by_cluster(conns: DataFrame, centres: DataFrame, model: Featur
 
 def default_output(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
+
+
+def feature_space(conns: DataFrame, space: str) -> FeatureModel:
+    """The fitted vectoriser of a named space: raw, scaled or mixed."""
+    if space == "raw":
+        return FeatureModel(list(NUMERIC_FIELDS), [])
+    if space == "scaled":
+        return fit_feature_model(conns, categorical=[], scale=True)
+    if space == "mixed":
+        return fit_feature_model(conns)
+    raise ValueError("space must be 'raw', 'scaled' or 'mixed'")
+
+
+def assign_to_centres(conns: DataFrame, centres: DataFrame, metric: str = "euclidean",
+                      space: str = "mixed") -> DataFrame:
+    """``(conn_id, cluster, distance)``: each vectorisable connection's nearest
+    given centre (ties to the smallest id); zero vectors under cosine skip."""
+    model = feature_space(conns, space)
+    vectors = model.transform(conns, keep=("conn_id",))
+    near = assign_nearest(vectors, model_from_centres(centres, metric).centre_pairs(), metric)
+    return near.select("conn_id", "cluster", "distance")
+
+
+def clustering_cost(conns: DataFrame, centres: DataFrame, space: str = "mixed") -> DataFrame:
+    """One row ``(rows, cost)``: the sum of squared distances to the nearest centre."""
+    near = assign_to_centres(conns, centres, "euclidean", space)
+    return near.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("cost"),
+    )

@@ -263,3 +263,125 @@ def run_detect_anomalies(spark: SparkSession, root: str, k: int = 192, n: int =
     path = out or scratch_path(spark, "detection")
     detector.write_detection(spark, det, tables.connections(spark, root), path)
     return spark.read.parquet(f"{path}/flagged").select("conn_id", "cluster", "distance")
+
+
+# ---- searches for k ------------------------------------------------------------
+def _refined(spark, vec, coarse: list[int], scorer: str, algorithm="kmeans", distance="euclidean",
+             fine_step: int = 10, runs: int = 2, max_iter: int = 40, tol=1e-5, seed: int = 42):
+    """A coarse grid, then a finer repeated grid around the best coarse k."""
+    from pyspark.sql import functions as F
+
+    from farfield.plans.sweeps import Stage, _best_k, sweep
+
+    first = sweep(spark, vec, [Stage(tuple(coarse), 1, max_iter, tol)], scorer, algorithm,
+                  distance, seed).withColumn("stage", F.lit(1))
+    rows = first.collect()
+    best = _best_k(rows)
+    span = max(coarse[1] - coarse[0], fine_step) if len(coarse) > 1 else fine_step
+    fine = [k for k in range(best - span + fine_step, best + span, fine_step) if k >= 2]
+    second = sweep(spark, vec, [Stage(tuple(fine), runs, max_iter, tol)], scorer, algorithm,
+                   distance, seed + 100).withColumn("stage", F.lit(2))
+    return first.unionByName(second).select("stage", "run", "k", "score")
+
+
+def run_sweep_cost_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Training cost of raw-numeric K-means at k = 20..100/20, with default
+    (20 iterations, 1e-4) and tuned (40 iterations, 1e-5) convergence."""
+    from pyspark.sql import functions as F
+
+    from farfield.plans.sweeps import Stage, grid, sweep
+
+    _, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
+    ks = tuple(grid(20, 100, 20))
+    default = sweep(spark, vec, [Stage(ks, 1, 20, 1e-4)], "cost").withColumn("setting", F.lit("default"))
+    tuned = sweep(spark, vec, [Stage(ks, 1, 40, 1e-5)], "cost").withColumn("setting", F.lit("tuned"))
+    return default.unionByName(tuned).select("setting", "run", "k", "score")
+
+
+def run_sweep_cost_scaled(spark: SparkSession, root: str) -> DataFrame:
+    """Training cost on scaled numerics: 60..270/30, then a repeated finer grid."""
+    from farfield.plans.sweeps import grid
+
+    _, vec = _vectors(spark, root, mixed=False, scale=True, name="scaled-vectors")
+    return _refined(spark, vec, grid(60, 270, 30), "cost")
+
+
+def run_sweep_cost_mixed(spark: SparkSession, root: str) -> DataFrame:
+    """Training cost on scaled mixed features: 60..270/30, then a finer grid."""
+    from farfield.plans.sweeps import grid
+
+    _, vec = _vectors(spark, root)
+    return _refined(spark, vec, grid(60, 270, 30), "cost")
+
+
+def run_sweep_entropy(spark: SparkSession, root: str, contingency_k: int = 180) -> DataFrame:
+    """Weighted label entropy at 60..270/30, then cluster-by-label counts at
+    k=180: rows ``(k, run, score, cluster, label, count)``, score rows with
+    null counts and count rows with null scores."""
+    from pyspark.sql import functions as F
+
+    from farfield.plans.sweeps import Stage, contingency_sweep, grid, sweep
+
+    _, vec = _vectors(spark, root)
+    scores = sweep(spark, vec, [Stage(tuple(grid(60, 270, 30)))], "entropy")
+    counts = contingency_sweep(spark, vec, [contingency_k], max_iter=40, tol=1e-5)
+    return scores.select(
+        "k", "run", "score", F.lit(None).cast("int").alias("cluster"),
+        F.lit(None).cast("string").alias("label"), F.lit(None).cast("long").alias("count"),
+    ).unionByName(
+        counts.select("k", F.lit(None).cast("int").alias("run"),
+                      F.lit(None).cast("double").alias("score"), "cluster", "label", "count")
+    )
+
+
+def run_sweep_entropy_staged(spark: SparkSession, root: str, first: int = 20, last: int = 300) -> DataFrame:
+    """Coarse-to-fine entropy search (steps 10, 5, 1; 60 iterations, 1e-6 last)."""
+    from farfield.plans.sweeps import staged_entropy_search
+
+    _, vec = _vectors(spark, root)
+    return staged_entropy_search(spark, vec, first, last)
+
+
+def run_sweep_entropy_cosine(spark: SparkSession, root: str, first: int = 20, last: int = 300) -> DataFrame:
+    """Coarse-to-fine entropy search for cosine K-means."""
+    from farfield.plans.sweeps import staged_entropy_search
+
+    _, vec = _vectors(spark, root)
+    return staged_entropy_search(spark, vec, first, last, distance="cosine")
+
+
+def run_sweep_entropy_bisecting(spark: SparkSession, root: str, first: int = 20, last: int = 300,
+                                max_iter: int = 10) -> DataFrame:
+    """Coarse-to-fine entropy search for bisecting K-means."""
+    from farfield.plans.sweeps import staged_entropy_search
+
+    _, vec = _vectors(spark, root)
+    return staged_entropy_search(spark, vec, first, last, algorithm="bisecting",
+                                 final_max_iter=max_iter)
+
+
+def run_sweep_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared-Euclidean silhouette of the mixed-feature model at k=20, 21."""
+    from farfield.plans.sweeps import Stage, sweep
+
+    _, vec = _vectors(spark, root)
+    return sweep(spark, vec, [Stage((20, 21))], "silhouette")
+
+
+def run_sweep_contingency(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster-by-label counts at every k of 175..195 (60 iterations, 1e-6)."""
+    from farfield.plans.sweeps import contingency_sweep, grid
+
+    _, vec = _vectors(spark, root)
+    return contingency_sweep(spark, vec, grid(175, 195, 1), max_iter=60, tol=1e-6)
+
+
+def run_compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster-by-label counts of Euclidean k=192, cosine k=187 and bisecting
+    k=188 models fitted on the same vectors, tagged by model."""
+    from farfield.plans.sweeps import compare_models
+
+    _, vec = _vectors(spark, root)
+    specs = [("euclidean", "kmeans", "euclidean", 192), ("cosine", "kmeans", "cosine", 187),
+             ("bisecting", "bisecting", "euclidean", 188)]
+    return compare_models(spark, vec, specs)
