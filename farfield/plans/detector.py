@@ -131,18 +131,20 @@ def write_detection(spark: SparkSession, det: Detection, conn_records: DataFrame
     records.write.mode("overwrite").parquet(f"{out}/flagged")
 
 
-def score_connections(conns: DataFrame, detector: Detector) -> DataFrame:
-    """``(conn_id, cluster, distance, anomalous)`` under a stored detector.
+def score_connections(
+    conns: DataFrame, detector: Detector, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(conn_id, *keep, cluster, distance, anomalous)`` under a stored detector.
 
     Each vector goes to its nearest centre (ties to the smallest id).
     Connections missing a numeric or categorical field are not scored;
     categorical values the vocabulary lacks encode as all zeros.
     """
-    vectors = detector.features.transform(conns, keep=("conn_id",))
+    vectors = detector.features.transform(conns, keep=("conn_id", *keep))
     near = assign_nearest(vectors, detector.clusters.centre_pairs(), "euclidean")
     t = detector.threshold
     anomalous = (F.col("distance") >= F.lit(float(t))) if t is not None else F.lit(False)
-    return near.select("conn_id", "cluster", "distance", anomalous.alias("anomalous"))
+    return near.select("conn_id", *keep, "cluster", "distance", anomalous.alias("anomalous"))
 
 
 def flag_with_centres(conns: DataFrame, centres: DataFrame, model: FeatureModel, n: int = 100) -> DataFrame:

@@ -385,3 +385,54 @@ def run_compare_models(spark: SparkSession, root: str) -> DataFrame:
     specs = [("euclidean", "kmeans", "euclidean", 192), ("cosine", "kmeans", "cosine", 187),
              ("bisecting", "bisecting", "euclidean", 188)]
     return compare_models(spark, vec, specs)
+
+
+# ---- streams -------------------------------------------------------------------
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_stream_ingest_connections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the delivered lines into the typed table; return what it holds."""
+    from farfield.streaming import pipelines as p
+
+    base = out or scratch_path(spark, "stream-ingest")
+    lines = p.read_stream(spark, tables.table_path(root, "conn_feed_lines"))
+    _run_stream(p.ingest_stream(lines, f"{base}/tables", f"{base}/checkpoint"))
+    return p.ingested_connections(spark, f"{base}/tables")
+
+
+def run_stream_label_distribution(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running label distribution over the connection log read as a stream."""
+    from farfield.streaming import pipelines as p
+
+    base = out or scratch_path(spark, "stream-labels")
+    records = p.read_stream(spark, tables.table_path(root, "conn_log"))
+    _run_stream(p.label_distribution_stream(records, f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
+
+
+def run_stream_hourly_attack_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Connections and attacks per start hour and protocol, late records included."""
+    from farfield.streaming import pipelines as p
+
+    base = out or scratch_path(spark, "stream-hourly")
+    records = p.read_stream(spark, tables.table_path(root, "conn_log"))
+    _run_stream(p.hourly_attack_stream(records, f"{base}/table", f"{base}/checkpoint"))
+    return p.hourly_counts(spark, f"{base}/table")
+
+
+def run_stream_scores(spark: SparkSession, root: str, detector_path: str,
+                      alerts: bool = False, out: str | None = None) -> DataFrame:
+    """Score the connection log, read as a stream, with a stored detector."""
+    from farfield.plans.detector import Detector
+    from farfield.streaming import pipelines as p
+
+    base = out or scratch_path(spark, "stream-alerts" if alerts else "stream-scores")
+    det = Detector.load(spark, detector_path)
+    records = p.read_stream(spark, tables.table_path(root, "conn_log"))
+    start = p.alert_stream if alerts else p.score_stream
+    _run_stream(start(records, det, f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
