@@ -143,10 +143,12 @@ def assign_nearest(
 
     Rows without a usable vector (a zero vector under cosine) are dropped.
     """
+    # Zero vectors are removed before the search rather than by filtering its
+    # result, which Spark would push below the search and evaluate twice.
+    usable = clusterable(vectors, distance, features)
     near = nearest_centre(features, centres, distance)
     return (
-        vectors.withColumn("_near", near)
+        usable.withColumn("_near", near)
         .select("*", F.col("_near.cluster").alias("cluster"), F.col("_near.distance").alias("distance"))
         .drop("_near")
-        .where(F.col("cluster").isNotNull())
     )

@@ -109,10 +109,9 @@ def detect_anomalies(
     fm = fit_feature_model(conns)
     vectors = vectorise(spark, conns, fm)
     model = fit_clusters(vectors, k, max_iter=max_iter, tol=tol, seed=seed)
-    assigned = model.assign(vectors)
-    scored = anomaly.distance_to_assigned(
-        assigned, model.centres_frame(spark), fm.size
-    ).select("conn_id", "cluster", "distance")
+    # Each row goes to its exactly nearest written centre (MLlib's own
+    # prediction prunes with a norm bound and can differ by rounding).
+    scored = assign_nearest(vectors, model.centre_pairs()).select("conn_id", "cluster", "distance")
     threshold = anomaly.threshold_value(scored, n)
     detector = Detector(fm, model, threshold)
     return Detection(detector, scored, anomaly.flag(scored, threshold), vectors)

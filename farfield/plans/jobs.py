@@ -436,3 +436,77 @@ def run_stream_scores(spark: SparkSession, root: str, detector_path: str,
     start = p.alert_stream if alerts else p.score_stream
     _run_stream(start(records, det, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
+
+
+# ---- the whole analysis ----------------------------------------------------------
+def run_connection_analysis(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    entropy_grid: tuple[int, int, int] = (60, 270, 30),
+    compare: tuple[tuple[str, str, str, int], ...] = (
+        ("euclidean", "kmeans", "euclidean", 192),
+        ("cosine", "kmeans", "cosine", 187),
+        ("bisecting", "bisecting", "euclidean", 188),
+    ),
+    detector_k: int = 192,
+) -> DataFrame:
+    """Run the profile reports, model comparison, k search and detector.
+
+    The connection table is de-duplicated and written once; every step reads
+    that copy.  Each step's result is written under ``out/<step>`` and the
+    returned table lists ``(step, rows, seconds, path)``.
+    """
+    import time
+
+    from farfield.operators import anomaly
+    from farfield.plans import detector, sweeps
+    from farfield.session import materialize
+
+    base = out or scratch_path(spark, "analysis")
+    summary = []
+
+    def save(step: str, df: DataFrame, started: float) -> None:
+        path = f"{base}/{step}"
+        df.write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).count()
+        summary.append((step, rows, round(time.time() - started, 3), path))
+
+    t = time.time()
+    conns = materialize(tables.connections(spark, root), spark, "analysis-connections")
+    summary.append(("connections", conns.count(), round(time.time() - t, 3), None))
+    taxonomy = tables.attack_types(spark, root)
+    reports = {
+        "label_distribution": lambda: profile.label_distribution(conns),
+        "label_counts": lambda: profile.label_counts(conns),
+        "protocol_distribution": lambda: profile.protocol_distribution(conns),
+        "labels_by_protocol_udp": lambda: profile.labels_by_protocol(conns, "udp"),
+        "labels_by_protocol_tcp": lambda: profile.labels_by_protocol(conns, "tcp"),
+        "labels_by_protocol_icmp": lambda: profile.labels_by_protocol(conns, "icmp"),
+        "label_byte_profile": lambda: profile.label_byte_profile(conns, "icmp"),
+        "attack_category_distribution": lambda: profile.attack_category_distribution(conns, taxonomy),
+        "service_distribution": lambda: profile.service_distribution(conns),
+        "rejected_lines": lambda: feed.rejected_lines(
+            feed.parse_feed_lines(tables.feed_lines(spark, root))
+        ),
+    }
+    for step, make in reports.items():
+        t = time.time()
+        save(step, make(), t)
+
+    t = time.time()
+    fm = features.fit_feature_model(conns)
+    vec = detector.vectorise(spark, conns, fm, name="analysis-vectors")
+    summary.append(("vectors", vec.count(), round(time.time() - t, 3), None))
+
+    t = time.time()
+    save("compare_models", sweeps.compare_models(spark, vec, compare), t)
+    t = time.time()
+    save("sweep_entropy", sweeps.sweep(spark, vec, [sweeps.Stage(tuple(sweeps.grid(*entropy_grid)))],
+                                       "entropy"), t)
+
+    t = time.time()
+    det = detector.detect_anomalies(spark, conns, k=detector_k)
+    detector.write_detection(spark, det, conns, f"{base}/detection")
+    save("top_anomalies", anomaly.top_anomalies(det.scored, 100), t)
+    return spark.createDataFrame(summary, "step string, rows long, seconds double, path string")
