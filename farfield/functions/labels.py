@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def label_key(label: Column | str = "label") -> Column:
     """Trimmed, lower-cased label without one trailing dot; null when empty."""
-    trimmed = F.lower(F.regexp_replace(_col(label), r"^\s+|\s+$", ""))
+    trimmed = F.lower(F.trim(_col(label), F.lit(" \t\n\x0b\x0c\r")))
     key = F.regexp_replace(trimmed, r"\.$", "")
     return F.when(key != "", key)
 
