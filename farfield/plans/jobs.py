@@ -357,7 +357,7 @@ def run_sweep_entropy_bisecting(spark: SparkSession, root: str, first: int = 20,
 
     _, vec = _vectors(spark, root)
     return staged_entropy_search(spark, vec, first, last, algorithm="bisecting",
-                                 final_max_iter=max_iter)
+                                 max_iter=max_iter, final_max_iter=max_iter)
 
 
 def run_sweep_silhouette(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,8 @@ def staged_entropy_search(
     final_tol: float = 1e-6,
     seed: int = 42,
     parallelism: int = 4,
+    max_iter: int = 40,
+    tol: float = 1e-5,
 ) -> DataFrame:
     """Coarse-to-fine search for the k with the lowest label entropy.
 
@@ -127,8 +129,8 @@ def staged_entropy_search(
         out.extend(rows)
         return _best_k(rows)
 
-    best = run_stage(grid(first, last, 10), 1, 40, 1e-5, 1)
-    best = run_stage(range(best - 10, best + 11, 5), runs, 40, 1e-5, 2)
+    best = run_stage(grid(first, last, 10), 1, max_iter, tol, 1)
+    best = run_stage(range(best - 10, best + 11, 5), runs, max_iter, tol, 2)
     run_stage(range(best - 4, best + 5), runs, final_max_iter, final_tol, 3)
     return spark.createDataFrame(
         [(r["stage"], r["run"], r["k"], r["score"]) for r in out],
