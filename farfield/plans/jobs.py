@@ -136,8 +136,10 @@ def _vectors(spark: SparkSession, root: str, mixed: bool = True, scale: bool = T
              name: str = "vectors"):
     """Fit a feature model on the connections and materialise its vectors."""
     from farfield.plans.detector import vectorise
+    from farfield.session import materialize
 
-    conns = tables.connections(spark, root, MODEL_COLUMNS)
+    # One de-duplicated copy feeds the two fitting passes and the vectors.
+    conns = materialize(tables.connections(spark, root, MODEL_COLUMNS), spark, "model-input")
     fm = features.fit_feature_model(
         conns, categorical=CATEGORICAL_FIELDS if mixed else [], scale=scale
     )
@@ -258,7 +260,10 @@ def run_detect_anomalies(spark: SparkSession, root: str, k: int = 192, n: int =
     ``(conn_id, cluster, distance)`` of the flagged rows."""
     from farfield.plans import detector
 
-    conns = tables.connections(spark, root, MODEL_COLUMNS)
+    from farfield.session import materialize
+
+    # One de-duplicated copy feeds the fitting passes, the vectors and scoring.
+    conns = materialize(tables.connections(spark, root, MODEL_COLUMNS), spark, "model-input")
     det = detector.detect_anomalies(spark, conns, k=k, n=n)
     path = out or scratch_path(spark, "detection")
     detector.write_detection(spark, det, tables.connections(spark, root), path)
