@@ -62,8 +62,10 @@ def validate_connections(conns: DataFrame, key: str = "conn_id") -> DataFrame:
     problems = F.filter(
         F.array(*[F.when(checks[n], F.lit(n)) for n in names]), lambda x: x.isNotNull()
     )
+    # The list is produced by a one-row generator so that the filter on it
+    # stays above it instead of being pushed down as a second copy.
     return (
-        conns.select(F.col(key), problems.alias("problems"))
+        conns.select(F.col(key), F.inline(F.array(F.struct(problems.alias("problems")))))
         .where(F.size("problems") > 0)
     )
 
