@@ -91,6 +91,12 @@ def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---- running reports ------------------------------------------------------------
+def utc_hour(ts: str) -> F.Column:
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+
 def _unique(records: DataFrame, columns: list[str]) -> DataFrame:
     return records.select("conn_id", *columns).dropDuplicates(["conn_id"])
 
@@ -129,9 +135,7 @@ def hourly_attack_stream(
     """
     counts = (
         _unique(records, ["start_ts", "protocol_type", "label"])
-        .groupBy(
-            F.date_trunc("hour", "start_ts").alias("hour"), F.col("protocol_type")
-        )
+        .groupBy(utc_hour("start_ts").alias("hour"), F.col("protocol_type"))
         .agg(
             F.count(F.lit(1)).alias("connections"),
             F.count_if(is_attack(label_key("label"))).alias("attacks"),
