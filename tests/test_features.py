@@ -48,3 +48,14 @@ def test_model_round_trip(spark, sf0001, tmp_path):
     again = features.FeatureModel.load(spark, str(tmp_path / "m"))
     assert again.vocab == model.vocab
     assert again.deviations == pytest.approx(model.deviations)
+
+
+def test_unseen_values_encode_as_zeros(spark):
+    model = features.FeatureModel.from_tables(
+        ["x"], ["c"], [{"field": "c", "value": v, "index": i} for i, v in enumerate("abc")],
+        [2.0, 0.5, 0.0],
+    )
+    df = spark.createDataFrame([(1, 4.0, "a"), (2, 4.0, "z"), (3, 4.0, "c"), (4, None, "a")],
+                               "conn_id long, x double, c string")
+    got = {r.conn_id: r.features for r in model.transform(df).collect()}
+    assert got == {1: [2.0, 2.0, 0.0], 2: [2.0, 0.0, 0.0], 3: [2.0, 0.0, 0.0]}
