@@ -98,7 +98,7 @@ def sample_by_key(conns: DataFrame, fraction: float = 0.01, key: str = "conn_id"
     return conns.where(keep_by_key(key, fraction))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Plain SQL (DuckDB dialect) stating the same results, over views named after the tables.
 _CONNECTIONS_SQL = "SELECT DISTINCT ON (conn_id) * FROM conn_log"
 
 

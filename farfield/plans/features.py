@@ -261,7 +261,7 @@ def one_hot_encode(conns: DataFrame, key: str = "conn_id",
     )
 
 
-# ---- Reference SQL (DuckDB dialect) over views named after the tables ----------
+# ---- Plain SQL (DuckDB dialect) stating the same results, over views named after the tables ----------
 _CONNECTIONS_SQL = "SELECT DISTINCT ON (conn_id) * FROM conn_log"
 
 
