@@ -189,6 +189,9 @@ def predict_label_by_cluster(conns: DataFrame, centres: DataFrame, model: Featur
     near = assign_nearest(vectors, model_from_centres(centres).centre_pairs()).select(
         "conn_id", "cluster", label_key("label").alias("label_key")
     )
+    # Written once: both the learned labels and the final join read it, and
+    # the nearest-centre search should not run twice.
+    near = materialize(near, near.sparkSession, "nearest-clusters")
     learned = cluster_dominant_label(cluster_label_counts(near)).select(
         "cluster", F.col("label").alias("predicted")
     )
