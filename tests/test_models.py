@@ -110,3 +110,16 @@ def test_keyed_sample_is_stable_and_nested(spark, sf0001):
     small = {r.conn_id for r in quality.sample_by_key(conns, 0.1).collect()}
     big = {r.conn_id for r in quality.sample_by_key(conns.repartition(3), 0.3).collect()}
     assert small and small <= big
+
+
+def test_predict_label_by_cluster(spark):
+    from farfield.plans.features import FeatureModel
+
+    conns = spark.createDataFrame(
+        [(1, 1.0, "a."), (2, 2.0, "A"), (3, 9.0, "b."), (4, 11.0, None), (5, 12.0, "B. "), (6, 0.5, None)],
+        "conn_id long, x double, label string",
+    )
+    centres = spark.createDataFrame([(0, [0.0]), (1, [10.0]), (2, [100.0])], "cluster int, center array<double>")
+    got = {r.conn_id: (r.cluster, r.predicted)
+           for r in detector.predict_label_by_cluster(conns, centres, FeatureModel(["x"], [])).collect()}
+    assert got == {1: (0, "a"), 2: (0, "a"), 3: (1, "b"), 4: (1, "b"), 5: (1, "b"), 6: (0, "a")}
