@@ -2,12 +2,14 @@
 
 Jobs that must survive the loss of executors write intermediate tables and
 streaming checkpoints under the cluster's shared checkpoint folder, named by
-``spark.checkpoint.dir``.  The library never picks a folder itself: it reads
-the setting from the session and fails clearly when it is missing.
+``spark.checkpoint.dir``.  On a cluster the library never picks a folder itself
+and fails clearly when the setting is missing; a session on one machine gets a
+temporary folder instead.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect has no SparkContext
             path = None
+    if not path and spark.conf.get("spark.master", "").split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="farfield-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "
@@ -57,3 +62,15 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from the copy.
+
+    Spark removes the copy once the result is no longer referenced, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
