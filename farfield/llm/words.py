@@ -16,6 +16,8 @@ CHUNK_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between words if words are to hold ASCII letters, digits and other scripts only.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 0x20
 _BYTE_VALUE = np.random.default_rng(0x5EED).integers(1, 2**64, 256, np.uint64)
@@ -52,10 +54,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the number of words in each text."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     filled = offsets[:-1][np.diff(offsets) > 0]
