@@ -55,9 +55,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_spans(
-    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE, cuts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the number of words in each text."""
+    """Start and end byte of each word, and the number of words in each text.
+
+    ``cuts`` marks bytes that start a new word although none ends before them.
+    """
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(between[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
@@ -65,6 +68,9 @@ def word_spans(
     filled = offsets[:-1][np.diff(offsets) > 0]
     starts[filled] = inside[1:-1][filled]  # a word never runs on into the next text
     ends[filled[1:] - 1] = inside[1:-1][filled[1:] - 1]
+    if cuts is not None:
+        starts |= cuts
+        ends[:-1] |= cuts[1:]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
