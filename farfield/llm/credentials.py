@@ -82,8 +82,9 @@ def find_credentials(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, the numbers of assignments, access
     ids and hexadecimal strings (``n_assign``, ``n_access``, ``n_hex``),
-    ``base_sha256`` (a digest of those spans), ``spans`` (all spans) and ``n_linked``
-    (spans reported because other parts complete them).  A span reads
+    ``base_sha256`` (a digest of those spans), ``spans`` (all spans), ``n_linked``
+    (spans reported because other parts complete them) and ``text_hash`` (of the text
+    that the spans belong to).  A span reads
     ``kind:start:end`` in code points, end exclusive; spans are ordered by start and
     joined by commas.  A null text counts as empty.
     """
@@ -138,7 +139,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", "digest").join(found, same, "left").select(
         "doc_id", number("n_assign"), number("n_access"), number("n_hex"),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
-        F.coalesce("spans", F.lit("")).alias("spans"), number("n_linked"),
+        F.coalesce("spans", F.lit("")).alias("spans"), number("n_linked"), F.col("digest").alias("text_hash"),
     )
 
 
