@@ -9,9 +9,10 @@ only, as similar sets must share one of those, and sets that meet in a list are
 compared in full.  The size where the one way becomes dearer than the other
 is computed from the similarity.
 
-Neither way writes out the pairs of a group.  A list is replaced by its smallest
-document, and the members around one such document are compared inside tasks, in
-tiles of bounded size, which report only links that connect something new.
+Neither way writes out the pairs of a large group.  A long list is replaced by
+its smallest document, and the members around one such document are compared
+inside tasks, in tiles of bounded size, which report only links that connect
+something new.
 """
 
 from __future__ import annotations
@@ -37,9 +38,12 @@ LIST_ENTRY_COST = 16
 MAX_FREQUENT = 1 << 20
 FREQUENT_IN = 24
 COUNT_CHUNK = 1 << 21
+# Sets in an inverted list that are matched pair by pair.
+SHORT_LIST = 128
 # Shingles in a tile of documents that one task compares with another tile.
 TILE_SHINGLES = 1 << 18
 FILTER_BITS = 1 << 23
+SKETCH_SIZE = 256
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -91,7 +95,10 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 def _signatures(
     batches: Iterator[pa.RecordBatch], words: int, percent: int, light: int, frequent: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, a 128-bit set key, its list keys and its subset keys."""
+    """Per document: set size, a 128-bit set key, its list keys, its subset keys and a sketch.
+
+    The sketch counts the set's shingles by their last byte, up to 255 each.
+    """
     chosen = {n: [list(combinations(range(n), c)) for c in _subset_sizes(n, percent)] for n in range(1, light + 1)}
     chosen = {n: [np.array(rows) for rows in by_size] for n, by_size in chosen.items()}
     for batch in text_chunks(batches):
@@ -116,15 +123,19 @@ def _signatures(
                 subsets.append(np.concatenate(sums).view(np.int64))
             else:
                 subsets.append(np.zeros(0, np.int64))
+        sizes = np.diff(bounds)
+        slots = np.repeat(np.arange(len(sizes)), sizes) * SKETCH_SIZE + (values % np.uint64(SKETCH_SIZE)).astype(np.int64)
+        sketches = np.minimum(np.bincount(slots, minlength=len(sizes) * SKETCH_SIZE), 255).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
-                pa.array(np.diff(bounds)),
+                pa.array(sizes),
                 pa.array(keys, pa.binary()),
                 _lists(lists),
                 _lists(subsets),
+                pa.array([row.tobytes() for row in sketches.reshape(-1, SKETCH_SIZE)], pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_key", "lists", "subsets"],
+            ["doc_id", "n_shingles", "set_key", "lists", "subsets", "sketch"],
         )
 
 
@@ -133,6 +144,18 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts)))
 
 
+def _may_be_similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches leave room for enough overlap; no similar pair is lost."""
+    for batch in batches:
+        if batch.num_rows:
+            hub, member, n, own, n2, other = batch.columns
+            own, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SKETCH_SIZE) for x in (own, other))
+            least = np.minimum(own, other)
+            room = np.where(least.max(1) == 255, 2**62 // 200, least.sum(1, dtype=np.int64))
+            keep = room * (100 + percent) >= percent * (n.to_numpy() + n2.to_numpy())
+            yield pa.RecordBatch.from_arrays([hub, member], ["hub", "member"]).filter(pa.array(keep))
+
+
 def _forest(ids: np.ndarray, values: np.ndarray, bounds: np.ndarray, side: np.ndarray, percent: int) -> list:
     """Links that connect the given sets, at most one less than there are sets.
 
@@ -245,7 +268,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     known = spark.sparkContext.broadcast(np.sort(frequent.column(0).to_numpy().view(np.uint64)))
     signed = docs.mapInArrow(
         lambda rows: _signatures(rows, words, percent, light, known.value),
-        "doc_id long, n_shingles long, set_key binary, lists array<long>, subsets array<long>",
+        "doc_id long, n_shingles long, set_key binary, lists array<long>, subsets array<long>, sketch binary",
     )
     signed = cut_lineage(signed)
 
@@ -255,6 +278,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.first("n_shingles").alias("n"),
         F.first("lists").alias("lists"),
         F.first("subsets").alias("subsets"),
+        F.first("sketch").alias("sketch"),
     )
     classes = cut_lineage(classes)
     copies = filled.join(classes.select("set_key", "doc"), "set_key").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
@@ -282,19 +306,23 @@ def _light_links(classes: DataFrame, percent: int) -> DataFrame:
 
 def _heavy_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that involve a large set."""
-    entries = classes.select(F.explode("lists").alias("key"), "n", "doc")
-    shared = entries.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
-    # Similar sizes fall into the same or the next band: each set stands in its own and the next.
-    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent + 0.01)))
-    entries = entries.join(shared, "key").select("key", "n", "doc", F.explode(F.array(band, band + 1)).alias("band"))
-    entries = cut_lineage(entries)
-    hubs = entries.groupBy("key", "band").agg(F.min("doc").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    members = entries.join(hubs.select("key", "band", "hub"), ["key", "band"])
-    members = members.groupBy("hub", F.col("doc").alias("member")).agg(F.max("n").alias("n"))
-    members = cut_lineage(members)
-    tiles = members.groupBy("hub").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"), F.count("*").alias("size"))
+    entries = classes.select("n", "doc", F.posexplode("lists").alias("place", "key"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    entries = cut_lineage(entries.join(shared, "key"))
+    pairs = _met_in_short_lists(entries, percent).distinct()
+    sketches = classes.select("doc", "n", "sketch")
+    for side in ("hub", "member"):
+        pairs = pairs.join(sketches.select(F.col("doc").alias(side), F.struct("n", "sketch").alias(f"{side}_set")), side)
+    pairs = pairs.select("hub", "member", "hub_set.*", F.col("member_set.n").alias("n2"), F.col("member_set.sketch").alias("sketch2"))
+    pairs = pairs.mapInArrow(lambda rows: _may_be_similar(rows, percent), "hub long, member long")
+    members = cut_lineage(pairs.union(_met_in_long_lists(entries, percent)).distinct())
+    hubs = members.select("hub").distinct()
+    members = members.union(hubs.select("hub", F.col("hub").alias("member")))
+    sizes = classes.groupBy(F.col("doc").alias("member")).agg(F.max("n").alias("n"))
+    members = members.join(sizes, "member")
+    tiles = members.groupBy("hub").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
     members = (
-        members.join(tiles.where("size > 1"), "hub")
+        members.join(tiles, "hub")
         .withColumn("tile", F.pmod(F.xxhash64("member"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
         .select(
@@ -302,6 +330,7 @@ def _heavy_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
             F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"),
         )
     )
+    members = cut_lineage(members)
     texts = _needed(docs, members)
     cells = members.join(texts, F.col("member") == F.col("doc_id")).select("hub", "tile_a", "tile_b", "member", "tile", "text")
     return (
@@ -311,6 +340,30 @@ def _heavy_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     )
 
 
+def _met_in_short_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets whose sizes and places in a short list leave room for enough overlap.
+
+    Up to their first common list two sets share nothing, so at most the rest
+    of the smaller remainder is shared.
+    """
+    short = entries.where(F.col("sets") <= SHORT_LIST)
+    a, b = short.alias("a"), short.alias("b")
+    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    enough = room * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc") < F.col("b.doc")) & enough)
+    return met.select(F.col("a.doc").alias("hub"), F.col("b.doc").alias("member"))
+
+
+def _met_in_long_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Each set of a long list beside the list's smallest document of about its size."""
+    # Similar sizes fall into the same or the next band: each set stands in its own and the next.
+    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent + 0.01)))
+    long = entries.where(F.col("sets") > SHORT_LIST)
+    long = long.select("key", "doc", F.explode(F.array(band, band + 1)).alias("band"))
+    hubs = long.groupBy("key", "band").agg(F.min("doc").alias("hub"))
+    return long.join(hubs, ["key", "band"]).where("doc <> hub").select("hub", F.col("doc").alias("member"))
+
+
 def group_four_word_shingles(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share 85% of their four-word shingles, over the whole ``documents`` table."""
     return similar_documents(read_table(spark, root, "documents"), words=4, percent=85)
