@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 #: Ids in a full block; a document is never split.
-BLOCK_IDS = 1 << 22
+BLOCK_IDS = 1 << 21
 LANES = 4096
 LEAST_STEPS = 256
 SPACE = 24  # bits of code space that the predictions share
@@ -29,11 +29,11 @@ class _Predictor:
     """What encoder and decoder know alike after each step."""
 
     def __init__(self, vocabulary: int, lanes: int):
-        self.after_two = np.zeros(PAIRS, np.int64)  # predicted id, then 4 bits of record
-        self.after_one = np.zeros(vocabulary, np.int64)
+        self.after_two = np.zeros(PAIRS, np.int32)  # predicted id, then 4 bits of record
+        self.after_one = np.zeros(vocabulary, np.int32)
         self.counts = np.zeros(vocabulary)
         self.recent: list[np.ndarray] = []
-        self.last = self.before = np.zeros(lanes, np.int64)
+        self.last = self.pair = np.zeros(lanes, np.int32)
         self.hits = np.full((2, 16), 0.2)
         self.tries = np.full((2, 16), 1.0)
         self._learn_frequencies()
@@ -44,34 +44,46 @@ class _Predictor:
             self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
         self.recent = []
         free = (1 << SPACE) - 9 * len(self.counts)
-        share = np.floor((self.counts + 0.01) * (free / (self.counts.sum() + 0.01 * len(self.counts)))).astype(np.int64) + 9
+        share = ((self.counts + 0.01) * (free / (self.counts.sum() + 0.01 * len(self.counts)))).astype(np.int64) + 9
         self.ends = np.zeros(len(share) + 1, np.int64)
         np.cumsum(share, out=self.ends[1:])
         self.ends[-1] = 1 << SPACE
+        self.coarse = None
 
     def _learn_shares(self) -> None:
         """The frequencies keep an eighth of the space, so that every id can be coded."""
-        true = self.hits / self.tries
-        self.shares = (np.minimum(true, [[0.75], [0.5]]) * (1 << SPACE)).astype(np.int64)
+        first, second = np.minimum(self.hits / self.tries, [[0.75], [0.5]])
+        self.first = np.repeat(first * (1 << SPACE), 16).astype(np.int64)
+        self.second = self.first + (((1 << SPACE) - self.first) * np.tile(second, 16)).astype(np.int64)
 
     def predict(self):
         """Both predicted ids, and where their code space ends."""
-        self.pair = (self.before * 40503 + self.last * 2654435761 >> 7) & (PAIRS - 1)
         self.two, self.one = self.after_two[self.pair], self.after_one[self.last]
-        first = self.shares[0][self.two & 15]
-        second = first + (((1 << SPACE) - first) * self.shares[1][self.one & 15] >> SPACE)
-        return self.two >> 4, self.one >> 4, first, second
-
-    def learn(self, ids: np.ndarray) -> None:
+        records = (self.two & 15) << 4 | self.one & 15
+        return self.two >> 4, self.one >> 4, self.first[records], self.second[records]
+
+    def find(self, places: np.ndarray) -> np.ndarray:
+        """The ids whose frequencies cover the given places."""
+        if self.coarse is None:
+            self.coarse = np.searchsorted(self.ends, np.arange(0, 1 << SPACE, 256), "right") - 1
+        ids = self.coarse[places >> 8]
+        later = np.flatnonzero(self.ends[ids + 1] <= places)
+        ids[later] = np.searchsorted(self.ends, places[later], "right") - 1
+        return ids
+
+    def learn(self, ids: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
+        fresh = ids << 4
         count = not self.recent  # one step in a few is enough to know how often predictions come true
-        for k, (table, at, seen) in enumerate(((self.after_two, self.pair, self.two), (self.after_one, self.last, self.one))):
-            record, hit = seen & 15, seen >> 4 == ids
-            missed = np.where(record > 0, seen - (record + 1 >> 1), ids << 4)
-            table[at] = np.where(hit, seen + (record < 15), missed)
+        tables = (self.after_two, self.pair, self.two, hit_two), (self.after_one, self.last, self.one, hit_one)
+        for k, (table, at, seen, hit) in enumerate(tables):
+            record = seen & 15
+            kept = seen + np.where(hit, record < 15, -(record + 1 >> 1))
+            table[at] = np.where(hit | (record > 0), kept, fresh)
             if count:
                 self.tries[k] += np.bincount(record, minlength=16)
                 self.hits[k] += np.bincount(record[hit], minlength=16)
-        self.before, self.last = self.last, ids
+        self.pair = (self.last * np.int32(40503) ^ ids * np.int32(9973)) & np.int32(PAIRS - 1)
+        self.last = ids
         self.recent.append(ids)
         if len(self.recent) == LEARN_EVERY:
             self._learn_frequencies()
@@ -87,8 +99,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     ids = np.asarray(ids, np.int64)
     lanes = _lanes(len(ids))
     steps = -(-len(ids) // lanes)
-    vocabulary = int(ids.max(initial=0)) + 1
-    table = np.zeros(lanes * steps, np.int64)
+    vocabulary = int(ids.max(initial=0)) + 1  # ids below 2 ** 27
+    table = np.zeros(lanes * steps, np.int32)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = _Predictor(vocabulary, lanes)
@@ -103,23 +115,24 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
     for row in table:
         two, one, first, second = model.predict()
-        rest = (1 << SPACE) - second
-        start = second + (model.ends[row] * rest >> SPACE)
-        end = second + (model.ends[row + 1] * rest >> SPACE)
-        hit = one == row
-        start, end = np.where(hit, first, start), np.where(hit, second, end)
-        hit = two == row
-        start, end = np.where(hit, 0, start).astype(U), np.where(hit, first, end).astype(U)
+        hit_two, hit_one = two == row, one == row
+        start, end = np.where(hit_two, 0, first), np.where(hit_two, first, second)
+        other = np.flatnonzero(~(hit_two | hit_one))
+        rare, base = row[other], second[other]
+        room = (1 << SPACE) - base
+        start[other] = base + (model.ends[rare] * room >> SPACE)
+        end[other] = base + (model.ends[rare + 1] * room >> SPACE)
         unit = width >> _SHIFT
-        low += unit * start
-        width = unit * (end - start)
+        low += unit * start.view(U)
+        width = unit * (end - start).view(U)
         while len(at := np.flatnonzero(width < U(1 << 32))):
             move(at)
-        model.learn(row)
+        model.learn(row, hit_two, hit_one)
     shifts = sum(map(len, moved))
     for _ in range(3):
         move(np.arange(lanes))
     lane, words = np.concatenate(moved), np.concatenate(words)
+    lane = lane.astype(np.int16)
     order = np.argsort(lane, kind="stable")
     words = words[order]
     while (carry := words >> _WORD).any():  # a sum may run over into the lane's earlier words
@@ -128,7 +141,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     # The decoder starts with three words a lane and takes one more at each shift.
     place = np.empty(len(lane), np.int64)
     place[order] = np.arange(len(lane))
-    firsts = np.searchsorted(lane[order], np.arange(lanes))
+    firsts = np.searchsorted(lane[order], np.arange(lanes, dtype=np.int16))
     stream = np.concatenate([words[(firsts[:, None] + np.arange(3)).ravel()], words[place[:shifts] + 3]])
     block = np.array([len(ids), vocabulary], "<u4").tobytes() + stream.astype("<u2").tobytes()
     return block + zlib.crc32(block).to_bytes(4, "little")
@@ -146,26 +159,28 @@ def decode_ids(block: bytes) -> np.ndarray:
     opening = stream[: 3 * lanes].reshape(lanes, 3)
     value = opening[:, 0] << U(32) | opening[:, 1] << _WORD | opening[:, 2]
     width, read = np.full(lanes, (1 << 48) - 1, U), 3 * lanes
-    table = np.empty((steps, lanes), np.int64)
+    table = np.empty((steps, lanes), np.int32)
     for step in range(steps):
         two, one, first, second = model.predict()
-        rest = (1 << SPACE) - second
         unit = width >> _SHIFT
-        slot = np.minimum(value // unit, U((1 << SPACE) - 1)).astype(np.int64)
-        ids = np.where(slot < first, two, one)
-        start, end = np.where(slot < first, 0, first), np.where(slot < first, first, second)
+        # Quotients of such sizes are exact enough in double precision to be cut to whole numbers.
+        slot = np.minimum((value / unit).astype(np.int64), (1 << SPACE) - 1)
+        hit = slot < first
+        ids = np.where(hit, two, one)
+        start, end = np.where(hit, 0, first), np.where(hit, first, second)
         other = np.flatnonzero(slot >= second)
-        room = rest[other]
-        found = np.searchsorted(model.ends, ((slot[other] - second[other] + 1 << SPACE) - 1) // room, "right") - 1
+        base = second[other]
+        room = (1 << SPACE) - base
+        found = model.find((((slot[other] - base + 1 << SPACE) - 1) / room).astype(np.int64))
         ids[other] = found
-        start[other] = second[other] + (model.ends[found] * room >> SPACE)
-        end[other] = second[other] + (model.ends[found + 1] * room >> SPACE)
-        value -= unit * start.astype(U)
-        width = unit * (end - start).astype(U)
+        start[other] = base + (model.ends[found] * room >> SPACE)
+        end[other] = base + (model.ends[found + 1] * room >> SPACE)
+        value -= unit * start.view(U)
+        width = unit * (end - start).view(U)
         while len(at := np.flatnonzero(width < U(1 << 32))):
             value[at] = value[at] << _WORD | stream[read : read + len(at)]
             width[at] <<= _WORD
             read += len(at)
         table[step] = ids
-        model.learn(ids)
+        model.learn(ids, two == ids, one == ids)
     return table.T.ravel()[:count]

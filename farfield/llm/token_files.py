@@ -20,7 +20,7 @@ from farfield.llm.words import text_bytes, text_chunks, word_spans, word_strings
 from farfield.session import scratch_path
 from farfield.sources.tables import read_table
 
-KNOWN_WORDS = 3 << 19
+KNOWN_WORDS = 1 << 20
 
 _LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
 # 1 for letters and digits, 2 for punctuation but the apostrophe, which may belong to a letter.
@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
             row = {"file": file, "block": block, "docs": docs, "sizes": sizes, "ids": encode_ids(np.concatenate(ids))}
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, limit=2 << 20):
             found, counts = tokenizer.encode(batch.column(1))
             ids.append(np.insert(found, np.cumsum(counts), end_id))
             docs += batch.column(0).to_pylist()
