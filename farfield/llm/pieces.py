@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from farfield.sources.tables import read_table
 SPACE = "▁"
 # An unknown character costs this much more than the worst piece, and is written as its bytes.
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 3 << 18
+KNOWN_CHOICES = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -182,7 +183,7 @@ class PieceEncoder:
 
     def __init__(self, content: bytes, n: int):
         self.model, self.n = PieceModel(content), n
-        self.choices = cache(lambda word: self.model.n_best(word, n))
+        self.choices = lru_cache(KNOWN_CHOICES)(lambda word: self.model.n_best(word, n))
         self._forget()
 
     def _forget(self) -> None:

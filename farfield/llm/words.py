@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -34,6 +34,8 @@ def text_chunks(
     """
     for batch in batches:
         i = batch.schema.get_field_index(column)
+        if not batch.num_rows:
+            continue
         batch = batch.set_column(i, column, batch.column(i).cast(pa.large_string()).fill_null(""))
         offsets = text_bytes(batch.column(i))[1]
         start = 0
@@ -91,7 +93,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     if len(_powers[0]) <= len(data):
         size = 1 << len(data).bit_length()
         _powers = tuple(
-            np.cumprod(np.array([1, *[b] * size], np.uint64), dtype=np.uint64)
+            np.cumprod(np.where(np.arange(size) > 0, np.uint64(b), np.uint64(1)), dtype=np.uint64)
             for b in (_BASE, pow(_BASE, -1, 2**64))
         )
     values = (_BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE)[data]
