@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farfield.session import cut_lineage
+from farfield.session import cut_lineage, materialize
 from farfield.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -189,7 +189,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     kept = F.struct(*columns)
     docs = _laid_out(docs.select("doc_id", "text", "source", kept.alias("kept"))).drop("source")
     docs = docs.withColumn("tie", F.xxhash64("text")).drop("text", "doc_id").withColumn("doc_id", F.col("kept.doc_id"))
-    docs = cut_lineage(_with_starts(docs.where("size > 0")))
+    docs = materialize(_with_starts(docs.where("size > 0")), docs.sparkSession, "mixture")  # compressed, as it holds texts
     blocks = drawn_blocks(docs.select("number", "source_size", "target").distinct())
     taken = _pieces(docs).join(blocks, ["number", "block"]).groupBy("number", "start", "repeat")
     taken = taken.agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("from", "words"))).alias("runs"))
