@@ -8,9 +8,8 @@ Two shapes of work appear:
   ``zip_with``/``aggregate`` for long ones), evaluated in the JVM;
 * the **nearest** of k centres: k × d arithmetic per row.  Unrolled, that
   expression would exceed the JVM's method size for realistic k, so the
-  search runs vectorised in NumPy over Arrow batches, with the centres
-  shipped once per task inside the function's closure.  Their size is
-  checked against ``MAX_CENTRE_VALUES`` before the plan is built.
+  search runs vectorised in NumPy over Arrow batches.  The centres travel
+  with the function, which Spark broadcasts once it is large.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Most centre coordinates (k × d) shipped inside a nearest-centre function.
-MAX_CENTRE_VALUES = 5_000_000
+# Scores (rows × k) that the nearest-centre search holds at a time.
+MAX_SCORES = 4_000_000
 # Above this many dimensions the per-row distance uses higher-order functions
 # instead of an unrolled expression, whose generated code would outgrow the
 # JVM's 64 KB method limit and fall back to interpretation anyway.
@@ -87,16 +86,48 @@ def nearest_centre(
     ordered = sorted(centres, key=lambda c: c[0])
     ids = np.array([c[0] for c in ordered], dtype=np.int32)
     mat = np.array([c[1] for c in ordered], dtype=np.float64)
-    if mat.size > MAX_CENTRE_VALUES:
-        raise ValueError(f"{mat.shape[0]} centres of {mat.shape[1]} values exceed the bound")
     if metric == "cosine":
         norms = np.linalg.norm(mat, axis=1)
         if np.any(norms == 0):
             raise ValueError("a cosine centre is the zero vector")
         unit = mat / norms[:, None]
+    else:
+        unit = mat
     k, d = mat.shape
-    sq_norms = np.einsum("ij,ij->i", mat, mat)
-    chunk = 65_536
+    norms = np.linalg.norm(mat, axis=1)
+    chunk = max(1, min(65_536, MAX_SCORES // k))
+    rounding = 2 * (d + 4) * np.finfo(np.float64).eps
+
+    def measured(x: np.ndarray, x_norm: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        if metric == "euclidean":
+            diff = x - mat[centre]
+            return np.einsum("ij,ij->i", diff, diff)
+        return 1.0 - np.einsum("ij,ij->i", x, unit[centre]) / x_norm
+
+    def search(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x_norm = np.linalg.norm(x, axis=1)
+        # One matrix product ranks the centres, but for rounding.  All centres that
+        # rounding could have kept from the first place are measured directly.
+        score = x @ unit.T
+        if metric == "euclidean":
+            score = norms**2 - 2.0 * score
+            error = rounding * (norms**2 + 2.0 * x_norm[:, None] * norms)
+        else:
+            score = -score
+            error = rounding * x_norm[:, None]
+        near = score - error <= (score + error).min(axis=1)[:, None]
+        best = near.argmax(axis=1)
+        distance = measured(x, x_norm, best)
+        near[np.arange(len(x)), best] = False
+        rest = np.flatnonzero(near.any(axis=1))
+        while len(rest):
+            other = near[rest].argmax(axis=1)
+            near[rest, other] = False
+            found = measured(x[rest], x_norm[rest], other)
+            closer = found < distance[rest]
+            best[rest[closer]], distance[rest[closer]] = other[closer], found[closer]
+            rest = rest[near[rest].any(axis=1)]
+        return best, distance
 
     @pandas_udf("cluster int, distance double")
     def _nearest(vectors: pd.Series) -> pd.DataFrame:
@@ -108,22 +139,8 @@ def nearest_centre(
             if x.shape[1] != d:
                 raise ValueError(f"vectors have {x.shape[1]} values, centres {d}")
             for lo in range(0, n, chunk):
-                xs = x[lo:lo + chunk]
-                rows = np.arange(len(xs))
-                if metric == "euclidean":
-                    # |x - c|^2 = |x|^2 - 2 x.c + |c|^2 ranks the centres with one
-                    # matrix product; the winner's distance is then summed exactly.
-                    score = sq_norms[None, :] - 2.0 * (xs @ mat.T)
-                    best = np.argmin(score, axis=1)
-                    diff = xs - mat[best]
-                    bd = np.einsum("ij,ij->i", diff, diff)
-                else:
-                    xn = np.linalg.norm(xs, axis=1)
-                    with np.errstate(invalid="ignore", divide="ignore"):
-                        dd = 1.0 - (xs @ unit.T) / xn[:, None]
-                    dd[xn == 0] = np.inf
-                    best = np.argmin(dd, axis=1)
-                    bd = dd[rows, best]
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    best, bd = search(x[lo:lo + chunk])
                 ok = np.isfinite(bd)
                 cluster[lo:lo + chunk] = np.where(ok, ids[best], -1)
                 dist[lo:lo + chunk] = np.where(ok, bd, np.nan)
