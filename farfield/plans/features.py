@@ -25,14 +25,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farfield.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 
-# Most indicator slots a model may carry.  Every slot is one inlined
-# expression; a categorical field with more values than this should be
-# hashed or bucketed before it reaches the clustering features.
-MAX_SLOTS = 10_000
+
+def _constant(values: list, element: str) -> F.Column:
+    """An array as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
+
+
+def indicators(field: str, values: list[str], marks: list[float] | None = None) -> F.Column:
+    """``array<double>`` with the mark (default 1) of the field's value in its slot, else zeros."""
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    if not values:
+        return zeros(F.lit(0))
+    at = F.array_position(_constant(values, "string"), F.col(field)).cast("int")
+    mark = F.lit(1.0) if marks is None else F.get(_constant(marks, "double"), at - 1)
+    return F.when(at > 0, F.concat(zeros(at - 1), F.array(mark), zeros(F.lit(len(values)) - at))).otherwise(
+        zeros(F.lit(len(values)))
+    )
 
 
 def _all(conds: list[F.Column]) -> F.Column:
@@ -109,24 +120,19 @@ class FeatureModel:
         return complete(self.required())
 
     # ---- applying -------------------------------------------------------------
-    def raw_terms(self) -> list[F.Column]:
-        terms = [F.col(c).cast("double") for c in self.numeric]
-        for f in self.categorical:
-            terms += [
-                F.when(F.col(f) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-                for v in self.slots(f)
-            ]
-        return terms
-
     def vector(self) -> F.Column:
         """The feature vector as ``array<double>``."""
-        terms = self.raw_terms()
-        if self.deviations is None:
-            return F.array(*terms)
-        out = []
-        for term, s in zip(terms, self.deviations):
-            out.append(term / F.lit(s) if s and s > 0 else F.lit(0.0))
-        return F.array(*out)
+        numbers = [F.col(c).cast("double") for c in self.numeric]
+        if self.deviations is not None:
+            numbers = [x / F.lit(s) if s > 0 else F.lit(0.0) for x, s in zip(numbers, self.deviations)]
+        parts, begin = [F.array(*numbers).cast("array<double>")], len(numbers)
+        for f in self.categorical:
+            slots, marks = self.slots(f), None
+            if self.deviations is not None:
+                marks = [1.0 / s if s > 0 else 0.0 for s in self.deviations[begin : begin + len(slots)]]
+            parts.append(indicators(f, slots, marks))
+            begin += len(slots)
+        return F.concat(*parts)
 
     def transform(
         self, conns: DataFrame, keep: list[str] | tuple[str, ...] = ("conn_id",), out: str = "features"
@@ -197,13 +203,8 @@ def fit_feature_model(
     model = FeatureModel(numeric, categorical)
     rows = conns.where(model.included())
     if categorical:
-        vocab_rows = vocabulary(rows, categorical).select("field", "value", "index", "count")
-        collected = vocab_rows.limit(MAX_SLOTS + len(categorical) + 1).collect()
-        if len(collected) > MAX_SLOTS + len(categorical):
-            raise ValueError(
-                f"categorical fields {categorical} have more than {MAX_SLOTS} values"
-            )
-        model = FeatureModel.from_tables(numeric, categorical, collected, None)
+        vocab_rows = vocabulary(rows, categorical).select("field", "value", "index").collect()
+        model = FeatureModel.from_tables(numeric, categorical, vocab_rows, None)
     if not scale:
         return model
     # One pass of MLlib's Summarizer: a single vector-valued aggregation
@@ -221,10 +222,6 @@ def _clean(s) -> float:
     return 0.0 if s is None or math.isnan(s) else float(s)
 
 
-def vector_schema() -> T.ArrayType:
-    return T.ArrayType(T.DoubleType(), containsNull=False)
-
-
 def one_hot_encode(conns: DataFrame, key: str = "conn_id",
                    fields: list[str] | tuple[str, ...] = CATEGORICAL_FIELDS) -> DataFrame:
     """``(key, field, vector)`` per non-null categorical value.
@@ -233,22 +230,14 @@ def one_hot_encode(conns: DataFrame, key: str = "conn_id",
     (index m-1) is all zeros.  Vocabularies count every connection with a
     value for that field.
     """
-    vocab_rows = vocabulary(conns, fields).limit(MAX_SLOTS + len(fields) + 1).collect()
-    if len(vocab_rows) > MAX_SLOTS + len(fields):
-        raise ValueError(f"categorical fields {list(fields)} have more than {MAX_SLOTS} values")
-    model = FeatureModel.from_tables([], list(fields), vocab_rows, None)
+    model = FeatureModel.from_tables([], list(fields), vocabulary(conns, fields).collect(), None)
     per_field = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(f).alias("field"),
                     F.col(f).isNotNull().alias("present"),
-                    F.array(
-                        *[
-                            F.when(F.col(f) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-                            for v in model.slots(f)
-                        ]
-                    ).cast("array<double>").alias("vector"),
+                    indicators(f, model.slots(f)).alias("vector"),
                 )
                 for f in fields
             ]
