@@ -169,13 +169,10 @@ def cluster_feature_means(
 ) -> DataFrame:
     """``(cluster, field, mean, n)`` over each field's non-null values.
 
-    The fields are unpivoted into rows inside the scan's stage and
-    aggregated per ``(cluster, field)`` with map-side partial aggregation,
-    which keeps every aggregate buffer narrow.
+    All fields are aggregated per cluster at once; only the result is turned
+    into a row per field.
     """
-    long = assigned.select(
-        "cluster", *[F.col(c).cast("double").alias(c) for c in fields]
-    ).unpivot(["cluster"], list(fields), "field", "value")
-    return long.groupBy("cluster", "field").agg(
-        F.avg("value").alias("mean"), F.count("value").alias("n")
-    )
+    means = [F.struct(F.avg(F.col(c).cast("double")).alias("mean"), F.count(c).alias("n")).alias(c) for c in fields]
+    wide = assigned.groupBy("cluster").agg(*means)
+    rows = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c)["mean"].alias("mean"), F.col(c)["n"].alias("n")) for c in fields])
+    return wide.select("cluster", F.inline(rows))

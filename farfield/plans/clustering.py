@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,7 @@ def fit_clusters(
         est = KMeans(
             k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", predictionCol="_cluster",
             distanceMeasure=distance, initMode=init_mode, initSteps=init_steps,
+            solver="block",  # one matrix product for a block of rows
         )
         if tol is not None:
             est.setTol(tol)
@@ -114,7 +116,13 @@ def fit_clusters(
             k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", predictionCol="_cluster",
             distanceMeasure=distance,
         )
-    model = est.fit(data)
+    try:
+        model = est.fit(data)
+    except Py4JJavaError as error:
+        # The block solver cannot go on from fewer than k distinct starting centres; the row solver can.
+        if algorithm != "kmeans" or "ArrayIndexOutOfBounds" not in str(error):
+            raise
+        model = est.setSolver("row").fit(data)
     summary = model.summary if model.hasSummary else None
     cost = getattr(summary, "trainingCost", None) if summary is not None else None
     iters = getattr(summary, "numIter", None) if summary is not None else None

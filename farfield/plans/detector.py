@@ -29,7 +29,7 @@ from farfield.operators.joins import bounded_broadcast
 from farfield.plans.clustering import ClusterModel, assign_nearest, fit_clusters, model_from_centres
 from farfield.plans.features import FeatureModel, fit_feature_model
 from farfield.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from farfield.session import materialize, scratch_path
+from farfield.session import materialize
 
 FEATURE_COLUMNS = list(NUMERIC_FIELDS) + list(CATEGORICAL_FIELDS)
 
@@ -111,7 +111,9 @@ def detect_anomalies(
     model = fit_clusters(vectors, k, max_iter=max_iter, tol=tol, seed=seed)
     # Each row goes to its exactly nearest written centre (MLlib's own
     # prediction prunes with a norm bound and can differ by rounding).
+    # Written once, as the threshold and the flags both read it.
     scored = assign_nearest(vectors, model.centre_pairs()).select("conn_id", "cluster", "distance")
+    scored = materialize(scored, spark, "distances")
     threshold = anomaly.threshold_value(scored, n)
     detector = Detector(fm, model, threshold)
     return Detection(detector, scored, anomaly.flag(scored, threshold), vectors)
@@ -120,13 +122,12 @@ def detect_anomalies(
 def write_detection(spark: SparkSession, det: Detection, conn_records: DataFrame, out: str) -> None:
     """Write the detector, the fitted centres and the flagged records.
 
-    ``conn_records`` are the full connection records; flagged ones are kept
-    with all their columns plus ``cluster`` and ``distance``.
+    ``conn_records`` are the full connection records, delivered copies included;
+    flagged ones are kept once, with all their columns plus ``cluster`` and ``distance``.
     """
     det.detector.save(spark, f"{out}/detector")
     det.detector.clusters.centres_frame(spark).write.mode("overwrite").parquet(f"{out}/centres")
-    flagged = det.flagged
-    records = conn_records.join(bounded_broadcast(flagged), "conn_id", "inner")
+    records = conn_records.join(bounded_broadcast(det.flagged), "conn_id", "inner").distinct()
     records.write.mode("overwrite").parquet(f"{out}/flagged")
 
 
@@ -150,7 +151,7 @@ def flag_with_centres(conns: DataFrame, centres: DataFrame, model: FeatureModel,
     """Flag the n farthest connections from their nearest given centre."""
     vectors = model.transform(conns, keep=("conn_id",))
     near = assign_nearest(vectors, model_from_centres(centres).centre_pairs())
-    scored = near.select("conn_id", "cluster", "distance")
+    scored = materialize(near.select("conn_id", "cluster", "distance"), conns.sparkSession, "distances")
     return anomaly.flag(scored, anomaly.threshold_value(scored, n))
 
 
@@ -160,9 +161,13 @@ def silhouette(vectors: DataFrame, assignments: DataFrame, features: str = "feat
     MLlib's evaluator computes it from per-cluster sums in two passes, with
     no pairwise distances.
     """
-    data = vectors.select("conn_id", features).join(
-        assignments.select("conn_id", "cluster"), "conn_id", "inner"
+    return silhouette_of(
+        vectors.select("conn_id", features).join(assignments.select("conn_id", "cluster"), "conn_id"), features
     )
+
+
+def silhouette_of(data: DataFrame, features: str = "features") -> float | None:
+    """The same for vectors that carry their ``cluster``."""
     if data.select("cluster").distinct().limit(2).count() < 2:
         return None
     ev = ClusteringEvaluator(
@@ -200,10 +205,6 @@ def predict_label_by_cluster(conns: DataFrame, centres: DataFrame, model: Featur
     )
 
 
-def default_output(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)
-
-
 def feature_space(conns: DataFrame, space: str) -> FeatureModel:
     """The fitted vectoriser of a named space: raw, scaled or mixed."""
     if space == "raw":

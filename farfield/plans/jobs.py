@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farfield.operators import profile, quality
 from farfield.plans import features
-from farfield.session import scratch_path
-from farfield.schema import CATEGORICAL_FIELDS, FIELD_NAMES, NUMERIC_FIELDS
+from farfield.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
+from farfield.session import materialize, scratch_path
 from farfield.sources import feed, tables
 
 LABELS = ["label"]
@@ -85,9 +85,8 @@ def run_validate_connections(
 ) -> DataFrame:
     """Write records that break a rule to a quarantine table and return it."""
     path = quarantine or scratch_path(spark, "connection-problems")
-    quality.write_quarantine(
-        quality.validate_connections(tables.connections(spark, root, FIELD_NAMES)), path
-    )
+    # Checks come first, so that only failing ids are compared for repeats.
+    quality.write_quarantine(quality.validate_connections(tables.conn_log(spark, root)).distinct(), path)
     return spark.read.parquet(path)
 
 
@@ -104,12 +103,17 @@ def run_reject_connection_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed.rejected_lines(feed.parse_feed_lines(tables.feed_lines(spark, root)))
 
 
+def _model_input(spark: SparkSession, root: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """One de-duplicated copy of the columns, for all passes over them."""
+    return materialize(tables.connections(spark, root, columns), spark, "model-input")
+
+
 def run_index_categories(spark: SparkSession, root: str) -> DataFrame:
     return features.vocabulary(tables.connections(spark, root, CATEGORICAL_FIELDS))
 
 
 def run_one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
-    return features.one_hot_encode(tables.connections(spark, root, CATEGORICAL_FIELDS))
+    return features.one_hot_encode(_model_input(spark, root, CATEGORICAL_FIELDS))
 
 
 def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -118,13 +122,13 @@ def run_assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    conns = tables.connections(spark, root, NUMERIC_FIELDS)
+    conns = _model_input(spark, root, NUMERIC_FIELDS)
     model = features.fit_feature_model(conns, categorical=[], scale=True)
     return model.transform(conns)
 
 
 def run_mixed_features(spark: SparkSession, root: str) -> DataFrame:
-    conns = tables.connections(spark, root, NUMERIC_FIELDS + CATEGORICAL_FIELDS)
+    conns = _model_input(spark, root, NUMERIC_FIELDS + CATEGORICAL_FIELDS)
     return features.fit_feature_model(conns).transform(conns)
 
 
@@ -136,7 +140,6 @@ def _vectors(spark: SparkSession, root: str, mixed: bool = True, scale: bool = T
              name: str = "vectors"):
     """Fit a feature model on the connections and materialise its vectors."""
     from farfield.plans.detector import vectorise
-    from farfield.session import materialize
 
     # One de-duplicated copy feeds the two fitting passes and the vectors.
     conns = materialize(tables.connections(spark, root, MODEL_COLUMNS), spark, "model-input")
@@ -238,19 +241,20 @@ def run_cluster_sample_projection(spark: SparkSession, root: str, k: int = 100,
                                   fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Fit raw-numeric K-means, keep a 1% sample of assigned connections and
     project it: ``(conn_id, cluster, sampled_in_cluster, x, y, z)``."""
-    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
+    from farfield.operators.joins import bounded_broadcast
     from farfield.plans.clustering import fit_clusters
     from farfield.plans.projection import project_3d
 
     fm, vec = _vectors(spark, root, mixed=False, scale=False, name="raw-vectors")
     model = fit_clusters(vec, k, max_iter=40, seed=seed)
     sample = model.assign(vec).sample(False, fraction, seed)
-    view = project_3d(sample, fm.size, seed=seed)
-    return view.withColumn(
-        "sampled_in_cluster", F.count(F.lit(1)).over(Window.partitionBy("cluster"))
-    ).select("conn_id", "cluster", "sampled_in_cluster", "x", "y", "z")
+    view = materialize(project_3d(sample, fm.size, seed=seed), spark, "projection")
+    counts = view.groupBy("cluster").agg(F.count("*").alias("sampled_in_cluster"))
+    return view.join(bounded_broadcast(counts), "cluster").select(
+        "conn_id", "cluster", "sampled_in_cluster", "x", "y", "z"
+    )
 
 
 def run_detect_anomalies(spark: SparkSession, root: str, k: int = 192, n: int = 100,
@@ -260,28 +264,33 @@ def run_detect_anomalies(spark: SparkSession, root: str, k: int = 192, n: int =
     ``(conn_id, cluster, distance)`` of the flagged rows."""
     from farfield.plans import detector
 
-    from farfield.session import materialize
 
     # One de-duplicated copy feeds the fitting passes, the vectors and scoring.
     conns = materialize(tables.connections(spark, root, MODEL_COLUMNS), spark, "model-input")
     det = detector.detect_anomalies(spark, conns, k=k, n=n)
     path = out or scratch_path(spark, "detection")
-    detector.write_detection(spark, det, tables.connections(spark, root), path)
+    detector.write_detection(spark, det, tables.conn_log(spark, root), path)
     return spark.read.parquet(f"{path}/flagged").select("conn_id", "cluster", "distance")
 
 
 # ---- searches for k ------------------------------------------------------------
 def _refined(spark, vec, coarse: list[int], scorer: str, algorithm="kmeans", distance="euclidean",
              fine_step: int = 10, runs: int = 2, max_iter: int = 40, tol=1e-5, seed: int = 42):
-    """A coarse grid, then a finer repeated grid around the best coarse k."""
+    """A coarse grid, then a finer repeated grid around its elbow.
+
+    Cost falls as k grows, so its lowest value says nothing.  A curve without an
+    elbow is refined around its lowest score.
+    """
     from pyspark.sql import functions as F
 
+    from farfield.operators.selection import elbow_k
+
     from farfield.plans.sweeps import Stage, _best_k, sweep
 
     first = sweep(spark, vec, [Stage(tuple(coarse), 1, max_iter, tol)], scorer, algorithm,
                   distance, seed).withColumn("stage", F.lit(1))
-    rows = first.collect()
-    best = _best_k(rows)
+    elbow = elbow_k(first).first()
+    best = elbow["k"] if elbow else _best_k(first.collect())
     span = max(coarse[1] - coarse[0], fine_step) if len(coarse) > 1 else fine_step
     fine = [k for k in range(best - span + fine_step, best + span, fine_step) if k >= 2]
     second = sweep(spark, vec, [Stage(tuple(fine), runs, max_iter, tol)], scorer, algorithm,
@@ -356,7 +365,7 @@ def run_sweep_entropy_cosine(spark: SparkSession, root: str, first: int = 20, la
 
 
 def run_sweep_entropy_bisecting(spark: SparkSession, root: str, first: int = 20, last: int = 300,
-                                max_iter: int = 10) -> DataFrame:
+                                max_iter: int = 40) -> DataFrame:
     """Coarse-to-fine entropy search for bisecting K-means."""
     from farfield.plans.sweeps import staged_entropy_search
 
@@ -466,7 +475,6 @@ def run_connection_analysis(
 
     from farfield.operators import anomaly
     from farfield.plans import detector, sweeps
-    from farfield.session import materialize
 
     base = out or scratch_path(spark, "analysis")
     summary = []

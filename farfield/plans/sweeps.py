@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from farfield.functions.labels import label_key
 from farfield.operators.contingency import cluster_entropy, cluster_label_counts, weighted_entropy
 from farfield.plans.clustering import ClusterModel, fit_clusters
-from farfield.plans.detector import silhouette
+from farfield.plans.detector import silhouette_of
 
 SCORERS = ("cost", "entropy", "silhouette")
 
@@ -56,7 +56,7 @@ def score_fit(model: ClusterModel, vectors: DataFrame, scorer: str) -> float | N
     if scorer == "entropy":
         return entropy_of(model, vectors)
     if scorer == "silhouette":
-        return silhouette(vectors, model.assign(vectors).select("conn_id", "cluster"))
+        return silhouette_of(model.assign(vectors))
     raise ValueError(f"scorer must be one of {SCORERS}")
 
 
@@ -68,7 +68,7 @@ def sweep(
     algorithm: str = "kmeans",
     distance: str = "euclidean",
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """``(run, k, score)`` for every fit of every stage.
 
@@ -106,7 +106,7 @@ def staged_entropy_search(
     final_max_iter: int = 60,
     final_tol: float = 1e-6,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
     max_iter: int = 40,
     tol: float = 1e-5,
 ) -> DataFrame:
@@ -115,6 +115,7 @@ def staged_entropy_search(
     Stage 1 scores ``first..last/10``; stage 2 scores steps of 5 around the
     best k, repeated ``runs`` times; stage 3 scores steps of 1 around the
     new best, repeated, at ``final_max_iter`` iterations and ``final_tol``.
+    Each stage has seeds of its own.
     Returns every score with its ``stage``.
     """
     out = []
@@ -123,7 +124,7 @@ def staged_entropy_search(
         ks = sorted({k for k in ks if first <= k <= last and k >= 2})
         df = sweep(
             spark, vectors, [Stage(tuple(ks), n_runs, max_iter, tol)], "entropy",
-            algorithm, distance, seed, parallelism,
+            algorithm, distance, seed + 1000 * label, parallelism,
         ).withColumn("stage", F.lit(label))
         rows = df.collect()
         out.extend(rows)
@@ -155,7 +156,7 @@ def contingency_sweep(
     max_iter: int = 60,
     tol: float | None = 1e-6,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """``(k, cluster, label, count)`` for a model at every k of a grid."""
 
