@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 #: Ids in a full block; a document is never split.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 LANES = 4096
 LEAST_STEPS = 256
 SPACE = 24  # bits of code space that the predictions share
@@ -58,16 +58,16 @@ class _Predictor:
 
     def predict(self):
         """Both predicted ids, and where their code space ends."""
-        self.two, self.one = self.after_two[self.pair], self.after_one[self.last]
+        self.two, self.one = self.after_two.take(self.pair), self.after_one.take(self.last)
         records = (self.two & 15) << 4 | self.one & 15
-        return self.two >> 4, self.one >> 4, self.first[records], self.second[records]
+        return self.two >> 4, self.one >> 4, self.first.take(records), self.second.take(records)
 
     def find(self, places: np.ndarray) -> np.ndarray:
         """The ids whose frequencies cover the given places."""
         if self.coarse is None:
             self.coarse = np.searchsorted(self.ends, np.arange(0, 1 << SPACE, 256), "right") - 1
-        ids = self.coarse[places >> 8]
-        later = np.flatnonzero(self.ends[ids + 1] <= places)
+        ids = self.coarse.take(places >> 8)
+        later = np.flatnonzero(self.ends.take(ids + 1) <= places)
         ids[later] = np.searchsorted(self.ends, places[later], "right") - 1
         return ids
 
@@ -118,10 +118,10 @@ def encode_ids(ids: np.ndarray) -> bytes:
         hit_two, hit_one = two == row, one == row
         start, end = np.where(hit_two, 0, first), np.where(hit_two, first, second)
         other = np.flatnonzero(~(hit_two | hit_one))
-        rare, base = row[other], second[other]
+        rare, base = row.take(other), second.take(other)
         room = (1 << SPACE) - base
-        start[other] = base + (model.ends[rare] * room >> SPACE)
-        end[other] = base + (model.ends[rare + 1] * room >> SPACE)
+        start[other] = base + (model.ends.take(rare) * room >> SPACE)
+        end[other] = base + (model.ends.take(rare + 1) * room >> SPACE)
         unit = width >> _SHIFT
         low += unit * start.view(U)
         width = unit * (end - start).view(U)
@@ -169,12 +169,12 @@ def decode_ids(block: bytes) -> np.ndarray:
         ids = np.where(hit, two, one)
         start, end = np.where(hit, 0, first), np.where(hit, first, second)
         other = np.flatnonzero(slot >= second)
-        base = second[other]
+        base = second.take(other)
         room = (1 << SPACE) - base
-        found = model.find((((slot[other] - base + 1 << SPACE) - 1) / room).astype(np.int64))
+        found = model.find((((slot.take(other) - base + 1 << SPACE) - 1) / room).astype(np.int64))
         ids[other] = found
-        start[other] = base + (model.ends[found] * room >> SPACE)
-        end[other] = base + (model.ends[found + 1] * room >> SPACE)
+        start[other] = base + (model.ends.take(found) * room >> SPACE)
+        end[other] = base + (model.ends.take(found + 1) * room >> SPACE)
         value -= unit * start.view(U)
         width = unit * (end - start).view(U)
         while len(at := np.flatnonzero(width < U(1 << 32))):

@@ -6,7 +6,8 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from farfield.llm.words import text_bytes, text_chunks, word_spans, word_strings
 from farfield.session import scratch_path
 from farfield.sources.tables import read_table
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 
 _LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
 # 1 for letters and digits, 2 for punctuation but the apostrophe, which may belong to a letter.
@@ -40,6 +41,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         suffix = json.loads(definition)["model"]["end_of_word_suffix"]
@@ -62,12 +64,15 @@ class WordTokenizer:
             cuts[1:] = kind[1:] + kind[:-1] == 3
         starts, ends, counts = word_spans(data, offsets, cuts=cuts)
         words = word_strings(data, starts, ends).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        if fresh := [w for w in distinct if w not in self.known]:
+        word = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if len(new := np.flatnonzero(word < 0)):
+            fresh = distinct[new].tolist()
             self._learn([w for w in fresh if w.isalpha()], [w for w in fresh if not w.isalpha()])
-        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+            word[new] = np.fromiter(map(self.known.__getitem__, fresh), np.int64, len(fresh))
+        word = word.take(words.indices.to_numpy())
         sizes = self.starts[word + 1] - self.starts[word]
         total = np.concatenate([[0], np.cumsum(sizes)])
         bounds = total[np.concatenate([[0], np.cumsum(counts)])]
@@ -89,6 +94,12 @@ class WordTokenizer:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([sizes, more]))])
 
 
+@lru_cache(1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, which knows the words of earlier tasks."""
+    return WordTokenizer(definition)
+
+
 def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str) -> None:
     """Tokenize ``docs (doc_id, text)`` and write the ids in ascending ``doc_id`` order.
 
@@ -99,7 +110,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
     """
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, file, block = WordTokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, file, block = worker_tokenizer(definition), TaskContext.get().partitionId(), 0
         docs, sizes, ids, held = [], [], [], 0
 
         def finished() -> pa.RecordBatch:
