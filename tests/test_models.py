@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farfield.functions.vectors import nearest_centre
 from farfield.operators import anomaly, quality
 from farfield.plans import clustering, detector
+from farfield.plans.features import indicators
 from farfield.sources import tables
 
 
@@ -123,3 +125,20 @@ def test_predict_label_by_cluster(spark):
     got = {r.conn_id: (r.cluster, r.predicted)
            for r in detector.predict_label_by_cluster(conns, centres, FeatureModel(["x"], [])).collect()}
     assert got == {1: (0, "a"), 2: (0, "a"), 3: (1, "b"), 4: (1, "b"), 5: (1, "b"), 6: (0, "a")}
+
+
+def test_nearest_centre_is_exact_for_large_values_and_ties(spark):
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 500, (200, 6)).astype(float) + [5e8, 0, 0, 0, 0, 0]
+    points[150:] = points[:50]  # repeated centres: the smaller id wins
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    frame = spark.createDataFrame(rows, "id int, features array<double>")
+    found = frame.select("id", nearest_centre("features", rows).alias("n")).collect()
+    assert {r["id"]: (r["n"]["cluster"], r["n"]["distance"]) for r in found} == {i: (i % 150, 0.0) for i in range(200)}
+
+
+def test_many_categories_get_a_slot_each(spark):
+    names = [f"v{i}" for i in range(12_000)]
+    frame = spark.createDataFrame([("v0",), ("v11999",), ("other",)], "f string")
+    hot = F.array_position(indicators("f", names), F.lit(1.0))
+    assert [r[0] for r in frame.select(hot).collect()] == [1, 12_000, 0]
