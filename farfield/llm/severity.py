@@ -18,11 +18,16 @@ from farfield.llm.words import PUNCTUATION, text_bytes, text_chunks, word_hashes
 from farfield.sources.tables import read_table
 
 FEATURES = 1 << 20
-# Labelled documents that the model is fitted on, at most, spread by a hash of the id.
+# Labelled documents that the model is fitted on, at most, dealt evenly to the grades.
 SAMPLE_DOCS = 20_000
-LEAST_DOCS = 5
+# A word of a single document says nothing about others.
+LEAST_DOCS = 2
 STEPS = 200
-L1 = 2.0
+# Strengths to choose from, the strongest first.
+L1 = (4.0, 2.0, 1.0, 0.5, 0.25)
+# Parts of the sample, held out one by one until so many texts above grade 0 have been scored.
+FOLDS = 4
+ENOUGH_HELD_OUT = 500
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,39 +46,43 @@ def _summed(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SeverityModel:
+    """``rows_each`` is the number of labelled rows that each sampled row of a grade stands for."""
+
     weights: np.ndarray
     thresholds: np.ndarray
+    rows_each: np.ndarray
+    least_toxic: float = 0.5
 
     def chances(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Chance of each grade, a row for each text."""
         reach = self.thresholds - _summed(self.weights[slots], bounds)[:, None]
         below = 1 / (1 + np.exp(-np.clip(reach, -500, 500)))
         ends = np.zeros((len(below), 1))
-        return np.diff(np.hstack([ends, below, ends + 1]), axis=1)
+        chances = np.diff(np.hstack([ends, below, ends + 1]), axis=1) * self.rows_each
+        return chances / chances.sum(1, keepdims=True)
 
 
-def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
-    """Fit on ``labelled (doc_id, text, severity)``, severities from 0 to ``grades`` - 1.
+def _sampled(labelled: DataFrame, grades: int) -> tuple[DataFrame, np.ndarray]:
+    """At most ``SAMPLE_DOCS`` rows, and how many rows each grade has in all.
 
-    At most ``SAMPLE_DOCS`` rows are used.  Rows without a severity are ignored.
-    Grades that no row has keep a small chance.
+    A row's place within its grade is estimated from a hash of its id, and the
+    first places of all grades are taken: rare grades whole, the others evenly.
     """
-    sample = labelled.where("severity is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            slots, bounds = _features(batch.column(0))
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(slots, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["slots", "severity"])
-
-    rows = sample.select("text", F.col("severity").cast("int")).mapInArrow(hashed, "slots array<int>, severity int").toArrow()
-    lists = rows.column("slots").combine_chunks()
-    slots, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-    grade = rows.column("severity").to_numpy()
-    owner = np.repeat(np.arange(len(grade)), sizes)
+    labelled = labelled.where("severity is not null").withColumn("severity", F.col("severity").cast("int"))
+    totals = np.zeros(grades)
+    for severity, count in labelled.groupBy("severity").count().collect():
+        totals[severity] = count
+    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    place = spread * F.element_at(F.array(*map(F.lit, totals.tolist())), F.col("severity") + 1)
+    return labelled.orderBy(place, "doc_id").limit(SAMPLE_DOCS).select("text", "severity"), totals
+
+
+def _fitted(slots: np.ndarray, bounds: np.ndarray, grade: np.ndarray, rows_each: np.ndarray, l1: float) -> SeverityModel:
+    """Fit on texts with the given word features and grades."""
+    grades = len(rows_each)
     common = np.bincount(slots, minlength=FEATURES)[slots] >= LEAST_DOCS
-    slots, owner = slots[common], owner[common]
-    used, slots = np.unique(slots, return_inverse=True)
+    owner = np.repeat(np.arange(len(grade)), np.diff(bounds))[common]
+    used, slots = np.unique(slots[common], return_inverse=True)
     bounds = np.searchsorted(owner, np.arange(len(grade) + 1))
 
     share = np.cumsum(np.bincount(grade, minlength=grades) + 0.5)
@@ -93,18 +102,76 @@ def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
         seen_thresholds += moves**2
         step = 0.5 / np.sqrt(seen)
         weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * L1, 0)  # most words carry no weight
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * l1, 0)  # most words carry no weight
         thresholds = np.maximum.accumulate(thresholds - 0.1 / np.sqrt(seen_thresholds) * moves + np.arange(grades - 1) * 1e-6)
     full = np.zeros(FEATURES)
     full[used] = weights
-    return SeverityModel(full, thresholds)
+    return SeverityModel(full, thresholds, rows_each)
+
+
+def _best_mark(toxic: np.ndarray, chance: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
+    """The highest F1 score that marking from some chance on reaches, and that chance.
+
+    ``rows`` is the number of rows that each text stands for.
+    """
+    order = np.argsort(-chance, kind="stable")
+    toxic, chance, rows = toxic[order], chance[order], rows[order]
+    f1 = 2 * np.cumsum(rows * toxic) / (np.cumsum(rows) + (rows * toxic).sum())
+    f1[:-1][chance[:-1] == chance[1:]] = 0  # equal chances are marked together
+    best = int(f1.argmax())
+    return f1[best], (chance[best] + chance[min(best + 1, len(chance) - 1)]) / 2
+
+
+def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
+    """Fit on ``labelled (doc_id, text, severity)``, severities from 0 to ``grades`` - 1.
+
+    At most ``SAMPLE_DOCS`` rows are used, with all rows of rare grades among them;
+    chances are then corrected to the shares that the grades have in ``labelled``.
+    How strongly weights shrink, and from which chance on a text is marked as
+    toxic, is what serves held-out rows best.  Rows without a severity are ignored.
+    Grades that no row has keep a small chance.
+    """
+    sample, totals = _sampled(labelled, grades)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            slots, bounds = _features(batch.column(0))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(slots, pa.int32()))
+            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["slots", "severity"])
+
+    rows = sample.mapInArrow(hashed, "slots array<int>, severity int").toArrow()
+    lists = rows.column("slots").combine_chunks()
+    slots, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    grade = rows.column("severity").to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    taken = np.bincount(grade, minlength=grades)
+    rows_each = np.where(taken > 0, totals / np.maximum(taken, 1), 1.0)
+
+    fold = np.zeros(len(grade), int)
+    fold[np.argsort(grade, kind="stable")] = np.arange(len(grade)) % FOLDS  # each has its share of every grade
+    held, chances = np.zeros(len(grade), bool), np.zeros((len(L1), len(grade)))
+    for k in range(FOLDS):
+        if min(taken[0], taken[1:].sum()) < FOLDS or (grade[held] > 0).sum() >= ENOUGH_HELD_OUT:
+            break
+        out = fold == k
+        parts = [(slots[np.repeat(x, sizes)], np.concatenate([[0], np.cumsum(sizes[x])])) for x in (~out, out)]
+        for n, l1 in enumerate(L1):
+            chances[n, out] = 1 - _fitted(*parts[0], grade[~out], rows_each, l1).chances(*parts[1])[:, 0]
+        held |= out
+    if not held.any():  # too few rows to hold any out
+        return _fitted(slots, bounds, grade, rows_each, L1[len(L1) // 2])
+    marks = [_best_mark(grade[held] > 0, x[held], rows_each[grade[held]]) for x in chances]
+    best = max(range(len(L1)), key=lambda n: marks[n][0])
+    model = _fitted(slots, bounds, grade, rows_each, L1[best])
+    model.least_toxic = marks[best][1]
+    return model
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``doc_id``, ``severity`` (expected grade), ``grade`` (the likeliest) and ``toxic`` for each row.
 
-    ``toxic`` marks texts that more likely than not have a grade above 0.  A null
-    or empty text has no features and gets the scores of the thresholds alone.
+    ``toxic`` marks texts whose chance of a grade above 0 reaches the model's
+    ``least_toxic``.  A null or empty text has no features and gets the scores of the thresholds alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -112,7 +179,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for batch in text_chunks(batches):
             chances = shared.value.chances(*_features(batch.column(1)))
             expected = chances @ np.arange(chances.shape[1])
-            columns = [expected, chances.argmax(1).astype(np.int32), chances[:, 0] < 0.5]
+            columns = [expected, chances.argmax(1).astype(np.int32), 1 - chances[:, 0] >= shared.value.least_toxic]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc_id", "severity", "grade", "toxic"])
 
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, severity double, grade int, toxic boolean")

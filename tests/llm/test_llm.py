@@ -159,6 +159,18 @@ def test_languages_and_severity_of_held_out_documents(spark, sf001):
     assert np.mean([a > b for a in toxic for b in clean]) > 0.7
 
 
+def test_few_toxic_documents_among_many_are_found(spark, monkeypatch):
+    monkeypatch.setattr(severity, "SAMPLE_DOCS", 400)
+    texts = made_up_texts(3, 4100, 60)  # made up for the test, as are the insults
+    toxic = [k % 100 == 0 for k in range(len(texts))]
+    texts = [f"{t} insult{k // 100 % 4} {t}" if bad else t for k, (t, bad) in enumerate(zip(texts, toxic))]
+    rows = [(k, t, int(bad)) for k, (t, bad) in enumerate(zip(texts, toxic))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, severity int")
+    scored = severity.score_severity(docs, severity.fit_severity(docs, 3)).where("toxic").collect()
+    found = [toxic[r.doc_id] for r in scored]
+    assert sum(found) >= 0.9 * sum(toxic) and sum(found) >= 0.9 * len(found)
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T &amp; U</title><script>var x='</p>'</script><p>One <b>two</b><p>3 <a href=/n>n</a><script>"
     rows = [("<urn:uuid:1>", "http://a.example/b", None, "sha1:x", page), ("<urn:uuid:2>", None, None, None, None), (None,) * 5]
