@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from farfield.sources.tables import read_table
 
-# The sample behind a dictionary: so many texts a language, none longer, and so many bytes of them.
+# The sample behind a dictionary: so many texts a language, an excerpt of each longer one, and so many bytes of them.
 SAMPLE_TEXTS = 200
 SAMPLE_TEXT_LENGTH = 4000
 DICTIONARY_BYTES = 64 << 10
@@ -35,19 +35,31 @@ def _plain(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text.lower())
 
 
+def _middle(length: Column) -> Column:
+    """At most ``length`` characters of ``text``, from its middle."""
+    before = F.greatest(F.floor((F.length("text") - length) / 2), F.lit(0))
+    return F.substring("text", (before + 1).cast("int"), length.cast("int")).alias("text")
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``labelled (doc_id, text, lang)``.
 
     It is cut from a bounded sample, ``SAMPLE_TEXTS`` texts a language, spread
-    over the rows by a hash of the id.  Rows without text or language are ignored.
+    over the rows by a hash of the id.  A long text gives an excerpt, which is
+    longer where a language has few texts, so that they fill its dictionary.
+    Rows without text or language are ignored.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     sample = (
         labelled.where("lang is not null")
-        .where(F.length("text").between(1, SAMPLE_TEXT_LENGTH))
+        .where(F.length("text") > 0)
+        .select("doc_id", "lang", _middle(F.lit(DICTIONARY_BYTES)))
         .select("lang", "text", F.row_number().over(order).alias("place"))
         .where(F.col("place") <= SAMPLE_TEXTS)
+        .withColumn("texts", F.count("*").over(Window.partitionBy("lang")))
     )
+    length = F.greatest(F.lit(SAMPLE_TEXT_LENGTH), F.ceil(DICTIONARY_BYTES / F.col("texts")))
+    sample = sample.select("lang", "place", _middle(length))
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda row: (row.lang, row.place)):
         texts.setdefault(row.lang, []).append(_plain(row.text))

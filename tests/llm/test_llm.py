@@ -171,6 +171,17 @@ def test_few_toxic_documents_among_many_are_found(spark, monkeypatch):
     assert sum(found) >= 0.9 * sum(toxic) and sum(found) >= 0.9 * len(found)
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    rng = np.random.default_rng(4)
+    one, other = (["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(400)] for _ in range(2))  # made-up languages
+    text = lambda words, count: " ".join(rng.choice(words, count))
+    rows = [(k, text(one, 100), "short") for k in range(300)] + [(1000, text(other, 20_000), "long")]
+    learned = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(learned["long"]) == len(learned["short"]) == language_id.DICTIONARY_BYTES
+    new = spark.createDataFrame([(1, text(other, 3000)), (2, text(one, 50))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify_language(new, learned).collect()} == {1: "long", 2: "short"}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T &amp; U</title><script>var x='</p>'</script><p>One <b>two</b><p>3 <a href=/n>n</a><script>"
     rows = [("<urn:uuid:1>", "http://a.example/b", None, "sha1:x", page), ("<urn:uuid:2>", None, None, None, None), (None,) * 5]
