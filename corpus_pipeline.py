@@ -29,12 +29,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares 80% of its five-word shingles.
+    """One row of each group that shares 80% of its five-word shingles.
 
-    Rows that repeat its ``doc_id`` are versions of that document and stay with it.
+    Rows are told apart by numbers of their own, whatever their ``doc_id``.  The
+    numbered rows are written first, as each pass over them must see the same numbers.
     """
-    groups = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), spark, "numbered")
+    groups = similar_documents(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_number"))
+    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farfield.llm import cosine_groups, credentials, jaccard_join, language_id, mixture, pieces, severity
 from farfield.llm import token_coder, token_files, top_products, web_records
 
@@ -51,6 +52,14 @@ def test_similar_documents_equal_brute_force(spark):
     assert [got[k].n_shingles for k in range(len(sets))] == list(map(len, sets))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = [" ".join(f"{x}{k}" for k in range(30)) for x in "abcd"]
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == [one, two, three, four]
+
+
 def vectors(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(300, 8))
