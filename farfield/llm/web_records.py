@@ -28,6 +28,7 @@ _MARKUP = re.compile(
 )
 _LINK = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
 #: Elements that do not end the line they stand in.
@@ -56,18 +57,42 @@ def page_text(page: str) -> tuple[str, str, list[str]]:
     return title, text, links
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body put together; what is not in chunks is kept as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join([*parts, body[at:]])
+
+
+def _decompressed(body: bytes) -> bytes:
+    """All members of a compressed body, up to the first that cannot be read."""
+    parts, rest = [], body
+    while rest:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else body  # kept as it is
+
+
 def _response(data: bytes) -> tuple[list[str], dict[str, str], bytes]:
-    """Header lines, headers by lower-case name, and the body as it was sent."""
+    """Header lines, headers by lower-case name, and the body without its encodings."""
     if not data.startswith(b"HTTP/"):
         return [], {}, data
     head, _, body = data.partition(b"\r\n\r\n")
     lines = head.decode("latin-1").split("\r\n")
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
     if headers.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass  # kept as it is
+        body = _decompressed(body)
     return lines, headers, body
 
 

@@ -5,6 +5,7 @@ All texts, credentials and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import numpy as np
@@ -202,6 +203,17 @@ def test_derived_records_refer_to_their_response(spark):
     assert b"title: T & U" in about and b"outlink: http://a.example/n" in about and b"WARC-Refers-To: <urn:uuid:1>" in about
 
 
+@pytest.mark.parametrize("chunked", [False, True])
+def test_whole_encoded_pages_are_read(chunked):
+    body = gzip.compress(b"<p>One") + gzip.compress(b" two</p>")
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n"
+    if chunked:
+        head += b"Transfer-Encoding: chunked\r\n"
+        body = b"".join(b"%X;x=y\r\n%s\r\n" % (len(x), x) for x in (body[:11], body[11:])) + b"0\r\n\r\n"
+    source = {"record_id": "<urn:uuid:1>", "target_uri": None, "date": None, "digest": None, "http": head + b"\r\n" + body}
+    assert web_records.derived(source)[1][2].endswith(b"\r\n\r\nOne two\r\n\r\n")
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
