@@ -523,3 +523,43 @@ def run_connection_analysis(
     detector.write_detection(spark, det, conns, f"{base}/detection")
     save("top_anomalies", anomaly.top_anomalies(det.scored, 100), t)
     return spark.createDataFrame(summary, "step string, rows long, seconds double, path string")
+
+
+# ---- traffic, reports and models over time -----------------------------------------
+def run_traffic_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """The nine two-second traffic fields of every connection."""
+    from farfield.operators.traffic import traffic_window_features
+
+    return traffic_window_features(tables.connections(spark, root, ["start_ts", "dst_host", "service", "flag"]))
+
+
+def run_attack_field_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How well each numeric field sets each attack apart from normal traffic."""
+    from farfield.operators.separation import attack_field_separation
+
+    return attack_field_separation(tables.connections(spark, root, NUMERIC_FIELDS + LABELS))
+
+
+def run_attack_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Attacks by protocol, service, category and label, with subtotals."""
+    from farfield.operators.breakdown import attack_breakdown
+
+    return attack_breakdown(tables.connections(spark, root, PROFILE + ["service"]), tables.attack_types(spark, root))
+
+
+def run_train_then_detect(spark: SparkSession, root: str, cutoff: str | None = None, k: int = 192, n: int = 100,
+                          out: str | None = None) -> DataFrame:
+    """Train a detector on past connections and flag later ones with the stored copy."""
+    from farfield.plans.periods import CUTOFF, train_then_detect
+
+    conns = materialize(tables.connections(spark, root, ["start_ts", *MODEL_COLUMNS]), spark, "model-input")
+    return train_then_detect(spark, conns, out or scratch_path(spark, "detector"), cutoff or CUTOFF, k, n)
+
+
+def run_choose_detector_model(spark: SparkSession, root: str, candidates: tuple | None = None,
+                              out: str | None = None) -> DataFrame:
+    """Compare clustering algorithms by label entropy and store the best model."""
+    from farfield.plans.choice import CANDIDATES, choose_detector_model
+
+    fm, vec = _vectors(spark, root)
+    return choose_detector_model(spark, vec, fm, out or scratch_path(spark, "model-choice"), candidates or CANDIDATES)

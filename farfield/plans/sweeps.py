@@ -5,8 +5,8 @@ scores each fit: by K-means training cost, by the size-weighted label
 entropy of its clusters, or by silhouette.  The vectors are written to the
 shared checkpoint folder once, so every fit re-reads compact Parquet; fits
 run a few at a time from a thread pool, which keeps the executors busy while
-each fit's driver-side steps run.  Only scores (one number per fit) and
-contingency tables (k × labels rows) come back.
+each fit's driver-side steps run.  Only scores, one number per fit, come back;
+cluster-by-label counts stay in tables.
 
 Grids are written ``first..last/step`` with both ends included.
 """
@@ -24,6 +24,7 @@ from farfield.functions.labels import label_key
 from farfield.operators.contingency import cluster_entropy, cluster_label_counts, weighted_entropy
 from farfield.plans.clustering import ClusterModel, fit_clusters
 from farfield.plans.detector import silhouette_of
+from farfield.session import scratch_path
 
 SCORERS = ("cost", "entropy", "silhouette")
 
@@ -147,6 +148,29 @@ def _best_k(rows) -> int:
     return min(sums, key=lambda k: (sum(sums[k]) / len(sums[k]), k))
 
 
+def _counts_by_label(
+    spark: SparkSession, vectors: DataFrame, fits: Iterable[tuple[F.Column, dict]], max_iter: int,
+    tol: float | None, seed: int, parallelism: int,
+) -> DataFrame:
+    """Cluster-by-label counts of several models, each with the column that tells it apart.
+
+    Labels are free text, so the counts have no size bound: each model's are written by
+    Spark, and the result reads them all.
+    """
+    path = scratch_path(spark, "label-counts")
+
+    def one(numbered) -> str:
+        number, (tag, spec) = numbered
+        tolerance = tol if spec.get("algorithm", "kmeans") == "kmeans" else None
+        model = fit_clusters(vectors, max_iter=max_iter, tol=tolerance, seed=seed, **spec)
+        assigned = model.assign(vectors).select("cluster", label_key("label").alias("label_key"))
+        cluster_label_counts(assigned).select(tag, "cluster", "label", "count").write.parquet(f"{path}/{number}")
+        return f"{path}/{number}"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return spark.read.parquet(*pool.map(one, enumerate(fits)))
+
+
 def contingency_sweep(
     spark: SparkSession,
     vectors: DataFrame,
@@ -159,18 +183,8 @@ def contingency_sweep(
     parallelism: int = 8,
 ) -> DataFrame:
     """``(k, cluster, label, count)`` for a model at every k of a grid."""
-
-    def one(k):
-        model = fit_clusters(
-            vectors, k, algorithm=algorithm, distance=distance, max_iter=max_iter,
-            tol=tol if algorithm == "kmeans" else None, seed=seed,
-        )
-        assigned = model.assign(vectors).select("cluster", label_key("label").alias("label_key"))
-        return [(k, r["cluster"], r["label"], r["count"]) for r in cluster_label_counts(assigned).collect()]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = [row for part in pool.map(one, list(ks)) for row in part]
-    return spark.createDataFrame(rows, "k int, cluster int, label string, count long")
+    fits = [(F.lit(k).alias("k"), {"k": k, "algorithm": algorithm, "distance": distance}) for k in ks]
+    return _counts_by_label(spark, vectors, fits, max_iter, tol, seed, parallelism)
 
 
 def compare_models(
@@ -183,16 +197,5 @@ def compare_models(
     parallelism: int = 3,
 ) -> DataFrame:
     """``(model, cluster, label, count)`` for each ``(name, algorithm, distance, k)``."""
-
-    def one(spec):
-        name, algorithm, distance, k = spec
-        model = fit_clusters(
-            vectors, k, algorithm=algorithm, distance=distance, max_iter=max_iter,
-            tol=tol if algorithm == "kmeans" else None, seed=seed,
-        )
-        assigned = model.assign(vectors).select("cluster", label_key("label").alias("label_key"))
-        return [(name, r["cluster"], r["label"], r["count"]) for r in cluster_label_counts(assigned).collect()]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = [row for part in pool.map(one, list(specs)) for row in part]
-    return spark.createDataFrame(rows, "model string, cluster int, label string, count long")
+    fits = [(F.lit(name).alias("model"), {"k": k, "algorithm": a, "distance": d}) for name, a, d, k in specs]
+    return _counts_by_label(spark, vectors, fits, max_iter, tol, seed, parallelism)
