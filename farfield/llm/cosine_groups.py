@@ -13,18 +13,22 @@ connect them, never all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.llm.graph import connected_components
-from farfield.llm.vectors import in_tiles, numbers, principal_axes, unpacked, usable_vectors
+from farfield.llm.vectors import each_length, in_tiles, numbers, principal_axes, unpacked, usable_vectors
 from farfield.session import cut_lineage
 from farfield.sources.tables import read_table
 
 STRIP = 512
 PAIRS_AT_ONCE = 1 << 16
+# Each task compares several pairs of tiles once there are more than so many for each tile.
+TASKS_A_TILE = 16
 # Allowance for single-precision sums in the bounds.
 SLACK = 1e-4
 
@@ -82,20 +86,8 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate(kept) if kept else left
 
 
-def similar_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
-    """Group vectors linked by a cosine of ``least`` or more.
-
-    ``table`` needs ``vec_id`` (long) and ``embedding`` (array of numbers); other
-    columns are ignored.  Returns one row per input row: ``vec_id``, ``n_links``
-    (other vectors linked directly), ``component_id`` (the smallest ``vec_id``
-    that links reach, itself included) and ``kept`` (whether that is itself).
-    Vectors that are null, empty, zero or of another length than most, or that hold null or
-    non-finite components, link with nothing.  Rows that repeat a ``vec_id``
-    are versions of one vector: they are not linked with each other, and they
-    share links and component.  A row without a ``vec_id`` has no links and a
-    null component.
-    """
-    vectors = usable_vectors(table).where(F.exists("v", lambda x: x != 0))
+def _linked(vectors: DataFrame, least: float) -> DataFrame:
+    """``(a, b, links)`` of vectors of one length: each one's number of links, and links that connect as all do."""
     axes = principal_axes(vectors, _unit)
     tiles, count = in_tiles(vectors)
 
@@ -125,8 +117,25 @@ def similar_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     pairs = tiles.withColumn("other", F.explode(numbers(count))).select(
         F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"), "ids", "data"
     )
-    pairs = pairs.repartition(max(1, count * (count + 1) // 2), "tile_a", "tile_b")
-    found = cut_lineage(pairs.groupBy("tile_a", "tile_b").applyInArrow(compared, "a long, b long, links long"))
+    pairs = pairs.repartition(max(1, min(count * (count + 1) // 2, TASKS_A_TILE * count)), "tile_a", "tile_b")
+    return cut_lineage(pairs.groupBy("tile_a", "tile_b").applyInArrow(compared, "a long, b long, links long"))
+
+
+def similar_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
+    """Group vectors linked by a cosine of ``least`` or more.
+
+    ``table`` needs ``vec_id`` (long) and ``embedding`` (array of numbers); other
+    columns are ignored.  Returns one row per input row: ``vec_id``, ``n_links``
+    (other vectors linked directly), ``component_id`` (the smallest ``vec_id``
+    that links reach, itself included) and ``kept`` (whether that is itself).
+    Vectors that are null, empty or zero, or that hold null or non-finite components, link
+    with nothing; others link only with vectors of their own length.  Rows that repeat a ``vec_id``
+    are versions of one vector: they are not linked with each other, and they
+    share links and component.  A row without a ``vec_id`` has no links and a
+    null component.
+    """
+    vectors = usable_vectors(table).where(F.exists("v", lambda x: x != 0))
+    found = reduce(DataFrame.union, [_linked(part, least) for part in each_length(vectors)])
     groups = connected_components(found.where("b is not null"))
     links = found.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))
     component = F.coalesce("component", "vec_id")

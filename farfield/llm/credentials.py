@@ -107,8 +107,11 @@ def find_credentials(docs: DataFrame) -> DataFrame:
 
     everything = Window.partitionBy(*document).orderBy("start", "order")
     spans = spans.withColumn("section", F.count(F.when(F.col("role") == "break", 1)).over(everything)).where("role <> 'break'")
-    scope = Window.partitionBy(*document, "section").orderBy("start", "order")
-    before, after = scope.rowsBetween(Window.unboundedPreceding, -1), scope.rowsBetween(1, Window.unboundedFollowing)
+    # What follows a part comes before it in descending order.  So both frames only ever grow, and
+    # a text with very many parts takes time in proportion to them.
+    scope = Window.partitionBy(*document, "section")
+    before = scope.orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    after = scope.orderBy(F.desc("start"), F.desc("order")).rowsBetween(Window.unboundedPreceding, -1)
 
     def near(which: Column, distance: int) -> Column:
         last, next_ = F.max(F.when(which, F.col("end"))).over(before), F.min(F.when(which, F.col("start"))).over(after)

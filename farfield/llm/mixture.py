@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farfield.llm.columns import bound
+from farfield.operators.joins import bounded_broadcast
 from farfield.session import cut_lineage, materialize
 from farfield.sources.tables import read_table
 
@@ -26,6 +28,8 @@ MOST_REPEATS = 2
 # Documents of a source are laid out in so many stretches, each ordered by itself.
 STRETCHES = 4096
 PERMUTATION_ROUNDS = 24
+# Slots that one task unfolds and permutes.
+SLOTS_EACH = 1 << 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE) -> DataFrame:
@@ -54,26 +58,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def _laid_out(docs: DataFrame) -> DataFrame:
-    """Add ``size``, the source's ``number``, sizes and target, and where the document starts in it."""
-    docs = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    """``row``, ``doc_id``, ``size``, the source's ``number``, size and target, and ``start``, the words before it in its source.
+
+    ``docs`` has ``row``, ``doc_id``, ``text`` and ``source``.  Texts are read once and stay where they are.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    stretch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(STRETCHES))
+    docs = docs.select("row", "doc_id", "source", size.alias("size"), stretch.alias("stretch"), F.xxhash64("text").alias("tie"))
+    docs = cut_lineage(docs)
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = cut_lineage(source_targets(sizes)).withColumnRenamed("source", "name")
-    docs = docs.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    docs = docs.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(STRETCHES)))
-    return docs
+    docs = docs.join(bounded_broadcast(targets), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
 
-
-def _with_starts(docs: DataFrame) -> DataFrame:
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     first = docs.groupBy("number", "stretch").agg(F.sum("size").alias("words"))
     first = first.select("number", "stretch", F.sum("words").over(before.partitionBy("number").orderBy("stretch")).alias("first"))
     own = F.sum("size").over(before.partitionBy("number", "stretch").orderBy("doc_id", "size", "tie"))
-    return (
-        docs.withColumn("own", own)
-        .join(first, ["number", "stretch"])
-        .withColumn("start", F.coalesce("first", F.lit(0)) + F.coalesce("own", F.lit(0)))
-        .drop("first", "own", "stretch", "tie")
-    )
+    start = F.coalesce("first", F.lit(0)) + F.coalesce("own", F.lit(0))
+    docs = docs.withColumn("own", own).join(first, ["number", "stretch"]).withColumn("start", start)
+    return cut_lineage(docs.drop("first", "own", "stretch", "tie"))
 
 
 def _shuffled(index: Column, count: Column, *seed: Column) -> Column:
@@ -125,19 +128,22 @@ def drawn_blocks(sources: DataFrame) -> DataFrame:
     sources = sources.withColumn("surplus_from", F.sum(surplus).over(so_far) - surplus)
     sources = cut_lineage(sources.withColumn("short_from", F.sum(short).over(so_far) - short).withColumn("short", short))
     running = F.sum("count").over(Window.partitionBy("number").orderBy("shard"))
-    slots = counts.withColumn("from", running - F.col("count")).select(
-        "shard", "number", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)).alias("slot")
+    runs = counts.withColumn("from", running - F.col("count"))
+    runs = runs.join(bounded_broadcast(sources.select("number", "slots", "blocks", "surplus_from")), "number")
+    # A source's slots are unfolded by as many tasks as there are shards to share them.
+    slots = runs.repartition(total // SLOTS_EACH + 1, "shard", "number").select(
+        "shard", "number", "slots", "blocks", "surplus_from",
+        F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)).alias("slot"),
     )
-    slots = slots.join(sources.select("number", "slots", "surplus_from"), "number")
     moved = slots.where("slot >= slots").select("shard", (F.col("surplus_from") + F.col("slot") - F.col("slots")).alias("rank"))
     wanted = sources.where("short > 0").select(
-        "number", F.posexplode(F.sequence(F.col("drawn"), F.col("slots") - 1)).alias("at", "slot"), "short_from"
+        "number", "blocks", F.posexplode(F.sequence(F.col("drawn"), F.col("slots") - 1)).alias("at", "slot"), "short_from"
     )
-    moved = moved.join(wanted.withColumn("rank", F.col("short_from") + F.col("at")), "rank").select("shard", "number", "slot")
-    slots = slots.where("slot < slots").select("shard", "number", "slot").union(moved)
+    moved = moved.join(wanted.withColumn("rank", F.col("short_from") + F.col("at")), "rank").select("shard", "number", "blocks", "slot")
+    slots = slots.where("slot < slots").select("shard", "number", "blocks", "slot").union(moved)
 
     repeat = F.expr("slot div blocks")
-    return slots.join(sources.select("number", "blocks"), "number").select(
+    return slots.select(
         "shard", "number",
         _shuffled(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("number"), repeat).alias("block"),
         repeat.alias("repeat"),
@@ -166,8 +172,7 @@ def mixed_words(docs: DataFrame) -> DataFrame:
     ``target`` (words that the mix wants of its source) and ``taken`` (words it takes,
     repeats counted).  A null text has size 0.  Repeated rows count each.
     """
-    docs = _laid_out(docs.select("doc_id", "text", "source")).drop("source").withColumn("tie", F.xxhash64("text")).drop("text")
-    docs = cut_lineage(_with_starts(cut_lineage(docs)))
+    docs = _laid_out(docs.select(F.lit(0).alias("row"), "doc_id", "text", "source"))
     times = drawn_blocks(docs.select("number", "source_size", "target").distinct())
     times = times.groupBy("number", "block").agg(F.count("*").alias("times"))
     taken = _pieces(docs).join(times, ["number", "block"]).groupBy("number", "start")
@@ -186,18 +191,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     joined by blanks.  Documents without words are not taken.
     """
     columns = docs.columns
-    kept = F.struct(*columns)
-    docs = _laid_out(docs.select("doc_id", "text", "source", kept.alias("kept"))).drop("source")
-    docs = docs.withColumn("tie", F.xxhash64("text")).drop("text", "doc_id").withColumn("doc_id", F.col("kept.doc_id"))
-    docs = materialize(_with_starts(docs.where("size > 0")), docs.sparkSession, "mixture")  # compressed, as it holds texts
-    blocks = drawn_blocks(docs.select("number", "source_size", "target").distinct())
-    taken = _pieces(docs).join(blocks, ["number", "block"]).groupBy("number", "start", "repeat")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("kept"))
+    rows = materialize(rows, docs.sparkSession, "mixture")  # each pass must see the same numbers
+    laid = _laid_out(rows.select("row", "kept.doc_id", "kept.text", "kept.source")).where("size > 0")
+    blocks = drawn_blocks(laid.select("number", "source_size", "target").distinct())
+    taken = _pieces(laid).join(blocks, ["number", "block"]).groupBy("number", "start", "repeat")
     taken = taken.agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("from", "words"))).alias("runs"))
+    taken = laid.join(taken, ["number", "start"]).select("row", F.when(F.col("taken") < F.col("size"), F.col("runs")).alias("runs"))
+
+    def parts(words: Column) -> Column:
+        run = lambda r: F.slice(words, (r["from"] + 1).cast("int"), r["words"].cast("int"))
+        return F.array_join(F.flatten(F.transform("runs", run)), " ")
+
     words = F.split(F.regexp_replace("kept.text", f"^{GAP}", ""), GAP)
-    parts = F.transform("runs", lambda run: F.slice(words, (run["from"] + 1).cast("int"), run["words"].cast("int")))
-    text = F.when(F.col("taken") == F.col("size"), F.col("kept.text")).otherwise(F.array_join(F.flatten(parts), " "))
-    mixed = docs.join(taken, ["number", "start"]).withColumn("mixed", text)
-    return mixed.select(*[F.col("mixed").alias(c) if c == "text" else F.col(f"kept.`{c}`").alias(c) for c in columns])
+    text = F.when(F.col("runs").isNull(), F.col("kept.text")).otherwise(bound(words, parts))
+    return rows.join(taken, "row").select(*[text.alias(c) if c == "text" else F.col(f"kept.`{c}`").alias(c) for c in columns])
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,12 @@ rule out of it, follows from bit operations without reading a text again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farfield.llm.columns import bound
 from farfield.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -53,11 +53,6 @@ def policy_mask(version: int) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule.name in POLICIES[version])
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often and deep in loops it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows of ``WINDOW`` words that occur twice or more.
 
@@ -79,11 +74,11 @@ def _repeated_words(words: Column) -> Column:
     def counted(hashes: Column) -> Column:
         windows = F.sort_array(F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
         none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
-        words = F.aggregate(_with(windows, repeated), none, add, lambda done: done["words"])
+        words = F.aggregate(bound(windows, repeated), none, add, lambda done: done["words"])
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), words).otherwise(0)
 
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), hashed)
-    return F.when(F.size(words) >= WINDOW, _with(hashes, counted)).otherwise(0)
+    return F.when(F.size(words) >= WINDOW, bound(hashes, counted)).otherwise(0)
 
 
 def _measured(text: Column) -> Column:
@@ -94,8 +89,8 @@ def _measured(text: Column) -> Column:
     by_words = lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))
     by_lines = lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
     found = {
-        "of_words": _with(words, by_words),
-        "of_lines": _with(lines, by_lines),
+        "of_words": bound(words, by_words),
+        "of_lines": bound(lines, by_lines),
         "word_chars": F.length(F.translate(text, BLANKS, "")),
         "n_symbols": count(SYMBOLS),
         "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),

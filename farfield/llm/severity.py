@@ -62,19 +62,24 @@ class SeverityModel:
         return chances / chances.sum(1, keepdims=True)
 
 
-def _sampled(labelled: DataFrame, grades: int) -> tuple[DataFrame, np.ndarray]:
-    """At most ``SAMPLE_DOCS`` rows, and how many rows each grade has in all.
+def _sampled(docs: DataFrame, severities: DataFrame, grades: int) -> tuple[DataFrame, np.ndarray]:
+    """``(text, severity, turn)`` of at most ``SAMPLE_DOCS`` documents, and how many each grade has in all.
 
-    A row's place within its grade is estimated from a hash of its id, and the
-    first places of all grades are taken: rare grades whole, the others evenly.
+    A document's place within its grade is estimated from a hash of its id, and the
+    first places of all grades are taken: rare grades whole, the others evenly.  Only
+    the texts of documents chosen so are fetched.
     """
-    labelled = labelled.where("severity is not null").withColumn("severity", F.col("severity").cast("int"))
+    known = severities.where("doc_id is not null and severity is not null").groupBy("doc_id").agg(F.max("severity").cast("int").alias("severity"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     totals = np.zeros(grades)
-    for severity, count in labelled.groupBy("severity").count().collect():
+    for severity, count in known.groupBy("severity").count().collect():
         totals[severity] = count
     spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     place = spread * F.element_at(F.array(*map(F.lit, totals.tolist())), F.col("severity") + 1)
-    return labelled.orderBy(place, "doc_id").limit(SAMPLE_DOCS).select("text", "severity"), totals
+    chosen = known.orderBy(place, "doc_id").limit(SAMPLE_DOCS)
+    # Rows that repeat an id count once, so that the sample keeps its bound.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "severity").agg(F.min("text").alias("text"))
+    return texts.select("text", "severity", F.xxhash64("doc_id").alias("turn")), totals
 
 
 def _fitted(slots: np.ndarray, bounds: np.ndarray, grade: np.ndarray, rows_each: np.ndarray, l1: float) -> SeverityModel:
@@ -122,24 +127,48 @@ def _best_mark(toxic: np.ndarray, chance: np.ndarray, rows: np.ndarray) -> tuple
     return f1[best], (chance[best] + chance[min(best + 1, len(chance) - 1)]) / 2
 
 
-def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
-    """Fit on ``labelled (doc_id, text, severity)``, severities from 0 to ``grades`` - 1.
+def _held_out_chances(spark: SparkSession, sample: tuple[np.ndarray, ...], fold: np.ndarray, folds: int) -> np.ndarray:
+    """Chance of a grade above 0 for each text of the first ``folds`` folds, a row for each strength of ``L1``.
 
-    At most ``SAMPLE_DOCS`` rows are used, with all rows of rare grades among them;
-    chances are then corrected to the shares that the grades have in ``labelled``.
+    Each comes from a model fitted without the text's fold.  Every model is fitted by a task of its own.
+    """
+    shared = spark.sparkContext.broadcast((*sample, fold))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, sizes, grade, rows_each, fold = shared.value
+        for batch in batches:
+            for job in batch.column(0).to_pylist():
+                out = fold == job // len(L1)
+                parts = [(slots[np.repeat(x, sizes)], np.concatenate([[0], np.cumsum(sizes[x])])) for x in (~out, out)]
+                chances = 1 - _fitted(*parts[0], grade[~out], rows_each, L1[job % len(L1)]).chances(*parts[1])[:, 0]
+                yield pa.RecordBatch.from_pydict({"job": pa.array([job]), "chances": pa.array([chances])})
+
+    jobs = folds * len(L1)
+    chances = np.zeros((len(L1), len(fold)))
+    for job, found in spark.range(0, jobs, 1, jobs).mapInArrow(fitted, "job long, chances array<double>").collect():
+        chances[job % len(L1), fold == job // len(L1)] = found
+    return chances
+
+
+def fit_severity(docs: DataFrame, severities: DataFrame, grades: int) -> SeverityModel:
+    """Fit on ``docs (doc_id, text)`` with ``severities (doc_id, severity)`` from 0 to ``grades`` - 1.
+
+    At most ``SAMPLE_DOCS`` documents are used, with all those of rare grades among them;
+    chances are then corrected to the shares that the grades have in all.
     How strongly weights shrink, and from which chance on a text is marked as
-    toxic, is what serves held-out rows best.  Rows without a severity are ignored.
-    Grades that no row has keep a small chance.
+    toxic, is what serves held-out rows best.  Documents without a severity are ignored; of
+    several severities the highest counts, and null texts have no words.  Grades that no document
+    has keep a small chance, so that a model comes of an empty table too.
     """
-    sample, totals = _sampled(labelled, grades)
+    sample, totals = _sampled(docs, severities, grades)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             slots, bounds = _features(batch.column(0))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(slots, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["slots", "severity"])
+            yield pa.RecordBatch.from_arrays([lists, batch.column(1), batch.column(2)], ["slots", "severity", "turn"])
 
-    rows = sample.mapInArrow(hashed, "slots array<int>, severity int").toArrow()
+    rows = sample.mapInArrow(hashed, "slots array<int>, severity int, turn long").toArrow().sort_by("turn")
     lists = rows.column("slots").combine_chunks()
     slots, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
     grade = rows.column("severity").to_numpy()
@@ -149,17 +178,14 @@ def fit_severity(labelled: DataFrame, grades: int) -> SeverityModel:
 
     fold = np.zeros(len(grade), int)
     fold[np.argsort(grade, kind="stable")] = np.arange(len(grade)) % FOLDS  # each has its share of every grade
-    held, chances = np.zeros(len(grade), bool), np.zeros((len(L1), len(grade)))
-    for k in range(FOLDS):
-        if min(taken[0], taken[1:].sum()) < FOLDS or (grade[held] > 0).sum() >= ENOUGH_HELD_OUT:
-            break
-        out = fold == k
-        parts = [(slots[np.repeat(x, sizes)], np.concatenate([[0], np.cumsum(sizes[x])])) for x in (~out, out)]
-        for n, l1 in enumerate(L1):
-            chances[n, out] = 1 - _fitted(*parts[0], grade[~out], rows_each, l1).chances(*parts[1])[:, 0]
-        held |= out
+    folds = 0
+    if min(taken[0], taken[1:].sum()) >= FOLDS:
+        toxic = np.cumsum([(grade[fold == k] > 0).sum() for k in range(FOLDS)])
+        folds = min(FOLDS, int(np.searchsorted(toxic, ENOUGH_HELD_OUT)) + 1)
+    held = fold < folds
     if not held.any():  # too few rows to hold any out
         return _fitted(slots, bounds, grade, rows_each, L1[len(L1) // 2])
+    chances = _held_out_chances(docs.sparkSession, (slots, sizes, grade, rows_each), fold, folds)
     marks = [_best_mark(grade[held] > 0, x[held], rows_each[grade[held]]) for x in chances]
     best = max(range(len(L1)), key=lambda n: marks[n][0])
     model = _fitted(slots, bounds, grade, rows_each, L1[best])
@@ -185,15 +211,13 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, severity double, grade int, toxic boolean")
 
 
-def labelled_severity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a severity: 0 not toxic, 1 toxic, 2 toxic and of poor quality too."""
+def label_severities(labels: DataFrame) -> DataFrame:
+    """``(doc_id, severity)``: 0 not toxic, 1 toxic, 2 toxic and of poor quality too."""
     severity = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    graded = labels.groupBy(F.col("doc_id").alias("labelled")).agg(F.max(severity).alias("severity"))
-    return docs.select("doc_id", "text").join(graded, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "severity")
+    return labels.select("doc_id", severity.alias("severity"))
 
 
 def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Severity of every text in ``documents``, learned from ``labels``."""
     docs = read_table(spark, root, "documents")
-    model = fit_severity(labelled_severity(docs, read_table(spark, root, "labels")), grades=3)
-    return score_severity(docs, model)
+    return score_severity(docs, fit_severity(docs, label_severities(read_table(spark, root, "labels")), grades=3))

@@ -90,6 +90,10 @@ class _Predictor:
             self._learn_shares()
 
 
+# Every id needs a part of the code space of its own.
+MOST_IDS = (1 << SPACE) // 10
+
+
 def _lanes(count: int) -> int:
     return max(1, min(LANES, count // LEAST_STEPS))
 
@@ -97,9 +101,11 @@ def _lanes(count: int) -> int:
 def encode_ids(ids: np.ndarray) -> bytes:
     """One block: count and vocabulary size, the coded words, and a checksum of all before it."""
     ids = np.asarray(ids, np.int64)
+    if len(ids) and not 0 <= ids.min() <= ids.max() < MOST_IDS:
+        raise ValueError(f"ids must lie between 0 and {MOST_IDS - 1}")
     lanes = _lanes(len(ids))
     steps = -(-len(ids) // lanes)
-    vocabulary = int(ids.max(initial=0)) + 1  # ids below 2 ** 27
+    vocabulary = int(ids.max(initial=0)) + 1
     table = np.zeros(lanes * steps, np.int32)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)

@@ -9,17 +9,21 @@ are skipped.  Products that count are computed in whole numbers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farfield.llm.vectors import in_tiles, numbers, principal_axes, unpacked, usable_vectors
+from farfield.llm.vectors import each_length, in_tiles, numbers, principal_axes, unpacked, usable_vectors
 from farfield.sources.tables import read_table
 
 FIRST = 256
 STEP = 1024
 PAIRS_AT_ONCE = 1 << 16
+# Each task searches several tiles for several queries once there are more than so many pairs for each tile.
+TASKS_A_TILE = 16
 
 
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -65,21 +69,11 @@ def _search(q_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.nd
     return found
 
 
-def top_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
-    """The ``k`` vectors with the largest inner product for each query row.
-
-    Each component ``x`` counts as ``floor(scale * x)``.  Queries are the rows of
-    ``table (vec_id, embedding)`` for which ``is_query`` holds; all rows but the
-    query's own are candidates.  Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``, ties in favour of the smaller ``vec_id``.  Vectors
-    that are null, empty or of another length than most, or that hold null or non-finite
-    components, take no part; nor do rows without an id.  Rows that repeat a
-    ``vec_id`` are candidates each, but not for queries with that id.
-    """
-    vectors = usable_vectors(table).withColumn("v", F.transform("v", lambda x: F.floor(x * scale).cast("double")))
+def _best_of_tiles(vectors: DataFrame, k: int) -> DataFrame:
+    """The best rows that each query finds in each tile, for vectors of one length."""
     axes = principal_axes(vectors, lambda rows: rows)
     tiles, count = in_tiles(vectors, by_length=True)
-    queries, blocks = in_tiles(vectors.where(is_query))
+    queries, blocks = in_tiles(vectors.where("is_query"))
     block, tile = (F.explode(numbers(n)) for n in (blocks, count))
 
     def searched(group: pa.Table) -> pa.Table:
@@ -94,9 +88,26 @@ def top_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     met = tiles.select("tile", block.alias("block"), F.lit(False).alias("asks"), "ids", "data").union(
         queries.select(tile.alias("tile"), F.col("tile").alias("block"), F.lit(True).alias("asks"), "ids", "data")
     )
-    met = met.repartition(max(1, count * blocks), "tile", "block").groupBy("tile", "block")
-    found = met.applyInArrow(searched, "query_row long, query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_row", "query_id").orderBy(F.desc("score"), "vec_id")
+    met = met.repartition(max(1, min(count * blocks, TASKS_A_TILE * count)), "tile", "block").groupBy("tile", "block")
+    return met.applyInArrow(searched, "query_row long, query_id long, vec_id long, score long")
+
+
+def top_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
+    """The ``k`` vectors with the largest inner product for each query row.
+
+    Each component ``x`` counts as ``floor(scale * x)``.  Queries are the rows of
+    ``table (vec_id, embedding)`` for which ``is_query`` holds; all rows but the
+    query's own are candidates.  Returns ``query_id``, ``rank`` (from 1),
+    ``vec_id`` and ``score``, ties in favour of the smaller ``vec_id``.  Vectors
+    that are null or empty, or that hold null or non-finite components, take no part; nor do rows
+    without an id.  Only vectors as long as the query are its candidates.  Rows that repeat a
+    ``vec_id`` are candidates each, but not for queries with that id.
+    """
+    vectors = usable_vectors(table, is_query.alias("is_query"))
+    vectors = vectors.withColumn("v", F.transform("v", lambda x: F.floor(x * scale).cast("double")))
+    parts = [_best_of_tiles(part, k).withColumn("part", F.lit(n)) for n, part in enumerate(each_length(vectors))]
+    found = reduce(DataFrame.union, parts)
+    order = Window.partitionBy("part", "query_row", "query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -15,17 +15,21 @@ from farfield.session import cut_lineage
 TILE_ROWS = 4096
 
 
-def usable_vectors(table: DataFrame) -> DataFrame:
-    """``(vec_id, v)`` of the rows that take part in comparisons, ``v`` in double precision.
+def usable_vectors(table: DataFrame, *more: Column) -> DataFrame:
+    """``(vec_id, v)`` and the columns ``more`` of the rows that take part in comparisons, ``v`` in double precision.
 
-    Left out: rows without an id, null or empty vectors, vectors with a null or
-    non-finite component, and vectors of another than the most frequent length.
+    Left out: rows without an id, null or empty vectors, and vectors with a null or
+    non-finite component.
     """
-    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
+    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"), *more)
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    rows = rows.where("vec_id is not null and size(v) > 0").where(~F.exists("v", odd))
-    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("v") == (length.n if length else 0))
+    return rows.where("vec_id is not null and size(v) > 0").where(~F.exists("v", odd))
+
+
+def each_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors of each length apart, as only equally long ones can be compared."""
+    lengths = [n for n, in vectors.select(F.size("v")).distinct().collect()]
+    return [vectors.where(F.size("v") == n) for n in sorted(lengths) or [0]]
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -6,7 +6,11 @@ All texts, credentials and vectors here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
+import re
+import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -161,10 +165,10 @@ def test_languages_and_severity_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.identify_documents(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    graded = severity.labelled_severity(docs, spark.read.parquet(f"{sf001}/labels.parquet"))
+    graded = severity.label_severities(spark.read.parquet(f"{sf001}/labels.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    model = severity.fit_severity(graded.where(~held), 3)
-    scored = severity.score_severity(graded.where(held), model).join(graded.withColumnRenamed("severity", "true"), "doc_id").collect()
+    model = severity.fit_severity(docs.where(~held), graded, 3)
+    scored = severity.score_severity(docs.where(held), model).join(graded.withColumnRenamed("severity", "true"), "doc_id").collect()
     toxic, clean = ([r.severity for r in scored if (r.true > 0) == t] for t in (True, False))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.7
 
@@ -176,7 +180,7 @@ def test_few_toxic_documents_among_many_are_found(spark, monkeypatch):
     texts = [f"{t} insult{k // 100 % 4} {t}" if bad else t for k, (t, bad) in enumerate(zip(texts, toxic))]
     rows = [(k, t, int(bad)) for k, (t, bad) in enumerate(zip(texts, toxic))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, severity int")
-    scored = severity.score_severity(docs, severity.fit_severity(docs, 3)).where("toxic").collect()
+    scored = severity.score_severity(docs, severity.fit_severity(docs, docs, 3)).where("toxic").collect()
     found = [toxic[r.doc_id] for r in scored]
     assert sum(found) >= 0.9 * sum(toxic) and sum(found) >= 0.9 * len(found)
 
@@ -214,6 +218,126 @@ def test_whole_encoded_pages_are_read(chunked):
     assert web_records.derived(source)[1][2].endswith(b"\r\n\r\nOne two\r\n\r\n")
 
 
+def test_severity_of_null_repeated_and_no_texts(spark):
+    rows = [(k, f"rude w{k}" if k % 2 else f"kind w{k}", k % 2) for k in range(40)]  # made-up words
+    rows += [(1, "rude again", 1), (1, "rude w1", 1), (50, None, 1), (51, None, None), (None, "rude", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, severity int")
+    scored = severity.score_severity(docs, severity.fit_severity(docs, docs, 2)).collect()
+    assert len(scored) == len(rows) and len({r.severity for r in scored if r.doc_id in (50, 51)}) == 1
+    chance = {r.doc_id: r.severity for r in scored if r.doc_id is not None}
+    assert min(chance[k] for k in range(3, 40, 2)) > max(chance[k] for k in range(0, 40, 2))
+    nothing = docs.limit(0)
+    assert severity.score_severity(nothing, severity.fit_severity(nothing, nothing, 2)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_secrets_equal_regular_expressions(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    kinds = [("assign", assign, 2, 6), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile("[0-9a-f]+"), 0, 24)]
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    want = []
+    for doc_id, text in docs.collect():
+        spans = [
+            (m.start(), k, f"{name}:{m.start()}:{m.end()}") for k, (name, pattern, group, least) in enumerate(kinds)
+            for m in pattern.finditer(text or "") if len(m[group]) >= least
+        ]
+        digest = hashlib.sha256(",".join(s for *_, s in sorted(spans)).encode()).hexdigest()
+        want.append((doc_id, *[sum(s[1] == k for s in spans) for k in range(3)], digest))
+    got = credentials.scan_documents(spark, root).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_a_text_full_of_hashes_takes_seconds(spark):
+    text = " ".join(f"{k:032x}" for k in range(100_000))  # made-up checksums
+    began = time.monotonic()
+    row = credentials.find_credentials(spark.createDataFrame([(1, text, None, 0)], DOCS)).first()
+    assert row.n_hex == 100_000 and time.monotonic() - began < 60
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in cosine_groups.similar_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+    best = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products.top_products(table, F.lit(True), 1, 1).collect()}
+    assert best == {(1, 1): (2, 1), (2, 1): (1, 1), (3, 1): (1, 0), (4, 1): (5, 2), (5, 1): (4, 2)}
+
+
+def test_token_files_hold_all_ids_in_order(spark, odd):
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
+    start, want = 0, []
+    for doc_id, text in docs:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        want.append((doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    got = token_files.tokenize_documents(spark, odd).orderBy("start").collect()
+    assert sorted((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == sorted(want)
+    assert [r.doc_id for r in got] == [r.doc_id for r in docs]
+    for row in got:
+        assert row.start == start
+        start += row.n_tokens
+
+
+def test_ids_beyond_the_code_space_are_refused():
+    most = token_coder.MOST_IDS - 1
+    assert token_coder.decode_ids(token_coder.encode_ids(np.array([most, 0, most]))).tolist() == [most, 0, most]
+    for ids in ([most + 1], [-1]):
+        with pytest.raises(ValueError):
+            token_coder.encode_ids(np.array(ids))
+
+
+def test_targets_by_filling_sources_up(spark):
+    sizes = [("b", 10_000), ("a", 300), ("c", 5000), ("é", 40), (None, 20_000), ("d", 0)]
+    names = sorted([n for n, _ in sizes if n is not None]) + [None]
+    weight = {n: (3, 1, 2)[k % 3] for k, n in enumerate(names)}
+    size, want, open_ = dict(sizes), {}, set(names)
+    left = 1.5 * sum(size.values())
+    while open_:  # sources that reach twice their size are full; the others share what is left
+        share = {n: left * weight[n] / sum(weight[m] for m in open_) for n in open_}
+        full = {n for n in open_ if share[n] >= 2 * size[n]}
+        want |= {n: 2 * size[n] for n in full} if full else share
+        left -= sum(2 * size[n] for n in full)
+        open_ = open_ - full if full else set()
+    got = mixture.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(want)
+
+
+def test_mixed_texts_hold_the_words_taken(spark):
+    rows = [(k, t, "ab"[k % 2], k) for k, t in enumerate(made_up_texts(8, 60, 400) + odd_texts())]
+    docs = spark.createDataFrame(rows, DOCS)
+    taken = {r.doc_id: r.taken for r in mixture.mixed_words(docs).collect()}
+    found = dict.fromkeys(taken, 0)
+    for row in mixture.mixed_documents(docs).collect():
+        words, whole = row.text.split(), rows[row.doc_id][1].split()
+        assert row.extra == row.doc_id and (words == whole or set(words) <= set(whole))
+        found[row.doc_id] += len(words)
+    assert found == taken
+
+
+def test_all_stages_on_odd_rows(spark):
+    """The whole chain keeps further columns whatever they are called, and ends in ids that give the texts back."""
+    rng = np.random.default_rng(3)
+    tongues = {"xa": list("abcdefg "), "xb": list("mnopqrs ")}  # made-up languages
+    rows = [(k, "".join(rng.choice(tongues[lang], 600)), lang, "s1" if k % 3 else None) for k in range(60) for lang in [["xa", "xb"][k % 2]]]
+    rows += [(100, rows[0][1], "xa", "s1"), (101, rows[3][1] + " password=abcdefgh", "xb", "s2"), (102, None, None, None), (103, "", "xa", "s1")]
+    rows = [(*row, 0, "x", "y", 1, "z", 0.5) for row in rows]
+    further = "n_chars long, spans string, found_id string, row_number int, kept string, score double"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {further}")
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stage(spark, docs, "")
+        if name != "pieces":
+            assert docs.columns == before.columns
+            docs = corpus_pipeline.materialize(docs, spark, "test")
+            assert {tuple(r) for r in docs.select("spans", "found_id", "row_number", "kept", "score").collect()} == {("x", "y", 1, "z", 0.5)}
+        if name == "near duplicates":
+            assert {r.doc_id for r in docs.collect()} == {*range(60)} - {3} | {3}
+    found = docs.collect()
+    assert found and all(r.round_trip for r in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
