@@ -7,6 +7,9 @@ executor costs at most the work of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,27 @@ from farfield.session import materialize
 from farfield.sources.tables import read_table
 
 MASK = "[secret]"
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that returns the columns it got, whatever the further ones are called."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        plain = docs.toDF(*[c if c in COLUMNS else f"further_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, plain, sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars``, where there is one, in line with a changed text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+@keeps_columns
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told, with ``lang`` set to it."""
     found = identify_language(docs, learn_languages(docs))
@@ -28,6 +50,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where("not rejected").select(*columns)
 
 
+@keeps_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group that shares 80% of its five-word shingles.
 
@@ -40,6 +63,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
+@keeps_columns
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by a mark."""
     columns = docs.columns
@@ -57,12 +81,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["end"] + 1, F.length("text")))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate(F.split("spans", ","), ends, masked, rest))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    return _counted(docs.withColumn("text", text)).select(*columns)
 
 
+@keeps_columns
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a mix of all sources by weight takes, as often as it takes them."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return _counted(mixed_documents(docs))
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
