@@ -60,7 +60,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     (model fits, reports) then share one computation.
     """
     path = scratch_path(spark, name)
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
