@@ -18,10 +18,13 @@ from farfield.llm.jaccard_join import similar_documents
 from farfield.llm.language_id import identify_language, learn_languages
 from farfield.llm.mixture import mixed_documents
 from farfield.llm.pieces import piece_model, segment_texts
-from farfield.session import materialize
+from farfield.operators.joins import bounded_broadcast
+from farfield.session import cut_lineage, materialize
 from farfield.sources.tables import read_table
 
 MASK = "[secret]"
+# Row numbers, about 100 MB in an executor's memory; above them the join shuffles.
+MOST_BROADCAST_COPIES = 4_000_000
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -59,8 +62,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), spark, "numbered")
     groups = similar_documents(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_number"))
-    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
+    copies = cut_lineage(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_number")))
+    # While the numbers of copies fit every executor, texts need not be shuffled to leave them out.
+    return rows.join(bounded_broadcast(copies, MOST_BROADCAST_COPIES), "row_number", "left_anti").select(*docs.columns)
 
 
 @keeps_columns
