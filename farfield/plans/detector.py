@@ -100,14 +100,19 @@ def detect_anomalies(
     max_iter: int = 40,
     tol: float = 1e-5,
     seed: int = 42,
+    prepared: tuple[FeatureModel, DataFrame] | None = None,
 ) -> Detection:
     """Fit the main model on ``conns`` and flag its farthest connections.
 
     ``conns`` holds one row per connection with the 38 numeric fields, the
-    three categoricals, ``conn_id`` and optionally ``label``.
+    three categoricals, ``conn_id`` and optionally ``label``.  A caller that has
+    fitted the features already passes them with the written vectors as ``prepared``.
     """
-    fm = fit_feature_model(conns)
-    vectors = vectorise(spark, conns, fm)
+    if prepared:
+        fm, vectors = prepared
+    else:
+        fm = fit_feature_model(conns)
+        vectors = vectorise(spark, conns, fm)
     model = fit_clusters(vectors, k, max_iter=max_iter, tol=tol, seed=seed)
     # Each row goes to its exactly nearest written centre (MLlib's own
     # prediction prunes with a norm bound and can differ by rounding).

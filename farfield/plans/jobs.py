@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farfield.operators import profile, quality
 from farfield.plans import features
 from farfield.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from farfield.session import materialize, scratch_path
+from farfield.session import materialize, scratch_path, temporary_tables
 from farfield.sources import feed, tables
 
 LABELS = ["label"]
@@ -485,43 +485,45 @@ def run_connection_analysis(
         rows = spark.read.parquet(path).count()
         summary.append((step, rows, round(time.time() - started, 3), path))
 
-    t = time.time()
-    conns = materialize(tables.connections(spark, root), spark, "analysis-connections")
-    summary.append(("connections", conns.count(), round(time.time() - t, 3), None))
-    taxonomy = tables.attack_types(spark, root)
-    reports = {
-        "label_distribution": lambda: profile.label_distribution(conns),
-        "label_counts": lambda: profile.label_counts(conns),
-        "protocol_distribution": lambda: profile.protocol_distribution(conns),
-        "labels_by_protocol_udp": lambda: profile.labels_by_protocol(conns, "udp"),
-        "labels_by_protocol_tcp": lambda: profile.labels_by_protocol(conns, "tcp"),
-        "labels_by_protocol_icmp": lambda: profile.labels_by_protocol(conns, "icmp"),
-        "label_byte_profile": lambda: profile.label_byte_profile(conns, "icmp"),
-        "attack_category_distribution": lambda: profile.attack_category_distribution(conns, taxonomy),
-        "service_distribution": lambda: profile.service_distribution(conns),
-        "rejected_lines": lambda: feed.rejected_lines(
-            feed.parse_feed_lines(tables.feed_lines(spark, root))
-        ),
-    }
-    for step, make in reports.items():
+    # Every result is written under ``base``; what the steps share is not needed afterwards.
+    with temporary_tables(spark):
         t = time.time()
-        save(step, make(), t)
-
-    t = time.time()
-    fm = features.fit_feature_model(conns)
-    vec = detector.vectorise(spark, conns, fm, name="analysis-vectors")
-    summary.append(("vectors", vec.count(), round(time.time() - t, 3), None))
-
-    t = time.time()
-    save("compare_models", sweeps.compare_models(spark, vec, compare), t)
-    t = time.time()
-    save("sweep_entropy", sweeps.sweep(spark, vec, [sweeps.Stage(tuple(sweeps.grid(*entropy_grid)))],
-                                       "entropy"), t)
-
-    t = time.time()
-    det = detector.detect_anomalies(spark, conns, k=detector_k)
-    detector.write_detection(spark, det, conns, f"{base}/detection")
-    save("top_anomalies", anomaly.top_anomalies(det.scored, 100), t)
+        conns = materialize(tables.connections(spark, root), spark, "analysis-connections")
+        summary.append(("connections", conns.count(), round(time.time() - t, 3), None))
+        taxonomy = tables.attack_types(spark, root)
+        reports = {
+            "label_distribution": lambda: profile.label_distribution(conns),
+            "label_counts": lambda: profile.label_counts(conns),
+            "protocol_distribution": lambda: profile.protocol_distribution(conns),
+            "labels_by_protocol_udp": lambda: profile.labels_by_protocol(conns, "udp"),
+            "labels_by_protocol_tcp": lambda: profile.labels_by_protocol(conns, "tcp"),
+            "labels_by_protocol_icmp": lambda: profile.labels_by_protocol(conns, "icmp"),
+            "label_byte_profile": lambda: profile.label_byte_profile(conns, "icmp"),
+            "attack_category_distribution": lambda: profile.attack_category_distribution(conns, taxonomy),
+            "service_distribution": lambda: profile.service_distribution(conns),
+            "rejected_lines": lambda: feed.rejected_lines(
+                feed.parse_feed_lines(tables.feed_lines(spark, root))
+            ),
+        }
+        for step, make in reports.items():
+            t = time.time()
+            save(step, make(), t)
+
+        t = time.time()
+        fm = features.fit_feature_model(conns)
+        vec = detector.vectorise(spark, conns, fm, name="analysis-vectors")
+        summary.append(("vectors", vec.count(), round(time.time() - t, 3), None))
+
+        t = time.time()
+        save("compare_models", sweeps.compare_models(spark, vec, compare), t)
+        t = time.time()
+        save("sweep_entropy", sweeps.sweep(spark, vec, [sweeps.Stage(tuple(sweeps.grid(*entropy_grid)))],
+                                           "entropy"), t)
+
+        t = time.time()
+        det = detector.detect_anomalies(spark, conns, k=detector_k, prepared=(fm, vec))
+        detector.write_detection(spark, det, conns, f"{base}/detection")
+        save("top_anomalies", anomaly.top_anomalies(det.scored, 100), t)
     return spark.createDataFrame(summary, "step string, rows long, seconds double, path string")
 
 

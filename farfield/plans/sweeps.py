@@ -24,7 +24,7 @@ from farfield.functions.labels import label_key
 from farfield.operators.contingency import cluster_entropy, cluster_label_counts, weighted_entropy
 from farfield.plans.clustering import ClusterModel, fit_clusters
 from farfield.plans.detector import silhouette_of
-from farfield.session import scratch_path
+from farfield.session import intermediate_path
 
 SCORERS = ("cost", "entropy", "silhouette")
 
@@ -157,7 +157,7 @@ def _counts_by_label(
     Labels are free text, so the counts have no size bound: each model's are written by
     Spark, and the result reads them all.
     """
-    path = scratch_path(spark, "label-counts")
+    path = intermediate_path(spark, "label-counts")
 
     def one(numbered) -> str:
         number, (tag, spec) = numbered

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,10 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Paths of the tables written so far within the innermost ``temporary_tables`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +59,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/farfield/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are written in this block when it ends.
+
+    Results that read such a table have to be written or collected within the
+    block.  Tables that other threads or jobs write are left alone.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def intermediate_path(spark: SparkSession, name: str) -> str:
+    """A fresh path for a table that a surrounding ``temporary_tables`` block removes."""
+    path = scratch_path(spark, name)
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return path
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
@@ -59,7 +92,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     than recomputing the shuffles behind it.  Several passes over the result
     (model fits, reports) then share one computation.
     """
-    path = scratch_path(spark, name)
+    path = intermediate_path(spark, name)
     df.write.mode("error").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 

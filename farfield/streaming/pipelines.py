@@ -32,13 +32,17 @@ from farfield.plans.detector import Detector, score_connections
 from farfield.schema import FIELD_NAMES
 from farfield.sources.feed import parse_feed_lines
 
+MAX_FILES_PER_TRIGGER = 1000
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files at ``path`` (a folder, a glob or one file) as a stream."""
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Parquet files at ``path`` (a folder, a glob or one file) as a stream.
+
+    A backlog is worked off in micro-batches of ``max_files_per_trigger`` files, so
+    that a stop costs one of them at most.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         # The file source watches a folder or a glob; a single file becomes
         # the glob ``folder/{name}``, which matches only that file.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from conftest import rows_of
+from pyspark.sql import functions as F
 
 from farfield.operators import profile
-from farfield.plans import jobs
+from farfield.plans import detector, jobs
 from farfield.sources import feed, tables
 from farfield.streaming import pipelines
 
@@ -47,8 +51,6 @@ def test_label_distribution_stream_counts_copies_once(spark, sf001, tmp_path):
 def test_hourly_counts_match_batch(spark, sf001):
     got = jobs.run_stream_hourly_attack_counts(spark, sf001)
     conns = tables.connections(spark, sf001, ["start_ts", "protocol_type", "label"])
-    from pyspark.sql import functions as F
-
     from farfield.functions.labels import is_attack, label_key
 
     want = conns.groupBy(F.date_trunc("hour", "start_ts").alias("hour"), "protocol_type").agg(
@@ -56,3 +58,53 @@ def test_hourly_counts_match_batch(spark, sf001):
         F.count_if(is_attack(label_key("label"))).alias("attacks"),
     )
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def _stop_after_first_batch(query) -> None:
+    """Stop a stream that has more files to read."""
+    until = time.time() + 120
+    while not query.recentProgress and query.isActive and time.time() < until:
+        time.sleep(0.1)
+    query.stop()
+    assert query.exception() is None and query.recentProgress
+
+
+@pytest.fixture(scope="module")
+def stored(spark, sf0001):
+    return detector.detect_anomalies(spark, tables.connections(spark, sf0001), k=4, n=30, max_iter=5).detector
+
+
+@pytest.mark.parametrize("name", ["ingest", "labels", "hours", "scores", "alerts"])
+def test_stopped_stream_goes_on_with_new_files(spark, sf0001, tmp_path, stored, name):
+    """A stop among several files, with more arriving meanwhile, gives the batch result."""
+    source = tables.feed_lines(spark, sf0001) if name == "ingest" else tables.conn_log(spark, sf0001)
+    src, out, chk = (str(tmp_path / x) for x in ("src", "out", "chk"))
+    early, late = source.randomSplit([2.0, 1.0], seed=5)
+    early.repartition(3).write.parquet(src)
+
+    def start(available_now):
+        rows = pipelines.read_stream(spark, src, max_files_per_trigger=1)
+        if name in ("scores", "alerts"):
+            run = pipelines.score_stream if name == "scores" else pipelines.alert_stream
+            return run(rows, stored, out, chk, available_now)
+        run = {"ingest": pipelines.ingest_stream, "labels": pipelines.label_distribution_stream,
+               "hours": pipelines.hourly_attack_stream}[name]
+        return run(rows, out, chk, available_now)
+
+    _stop_after_first_batch(start(available_now=False))
+    late.coalesce(1).write.mode("append").parquet(src)
+    start(available_now=True).awaitTermination()
+
+    conns = tables.connections(spark, sf0001)
+    if name == "ingest":
+        got, want = pipelines.ingested_connections(spark, out), feed.good_connection_rows(feed.parse_feed_lines(source))
+    elif name == "labels":
+        got, want = spark.read.parquet(out), profile.label_distribution(conns)
+    elif name == "hours":
+        got, want = pipelines.hourly_counts(spark, out), jobs.run_stream_hourly_attack_counts(spark, sf0001)
+    else:
+        got = spark.read.parquet(out)
+        want = detector.score_connections(conns, stored, keep=("start_ts", "dst_host"))
+        want = (want if name == "scores" else want.where("anomalous")).select(got.columns)
+    assert want.count() > 0
+    assert rows_of(got.collect()) == rows_of(want.collect())
