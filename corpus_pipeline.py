@@ -19,7 +19,7 @@ from farfield.llm.language_id import identify_language, learn_languages
 from farfield.llm.mixture import mixed_documents
 from farfield.llm.pieces import piece_model, segment_texts
 from farfield.operators.joins import bounded_broadcast
-from farfield.session import cut_lineage, materialize
+from farfield.session import cut_lineage, materialize, scratch_path, temporary_tables
 from farfield.sources.tables import read_table
 
 MASK = "[secret]"
@@ -112,5 +112,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), spark, name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
