@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from farfield.llm import cosine_groups, credentials, jaccard_join, language_id, mixture, pieces, severity
 from farfield.llm import token_coder, token_files, top_products, web_records
+from farfield.session import checkpoint_root
 
 DOCS = "doc_id long, text string, source string, extra int"
 
@@ -347,3 +348,13 @@ def test_empty_tables(spark):
         language_id.identify_language(docs, {}), pieces.segment_texts(docs, pieces.piece_model()),
     ):
         assert found.count() == 0
+
+
+def test_chain_removes_what_stages_share(spark, sf0001):
+    """After a run only the stages' results are left, and the last one's texts come back from their ids."""
+    folder = os.path.join(checkpoint_root(spark), "farfield")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = corpus_pipeline.run(spark, sf0001)
+    left = {x.rsplit("-", 1)[0] for x in set(os.listdir(folder)) - before}
+    assert left == {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES}
+    assert found.count() > 0 and found.where("not round_trip").count() == 0
