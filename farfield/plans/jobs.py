@@ -565,3 +565,34 @@ def run_choose_detector_model(spark: SparkSession, root: str, candidates: tuple
 
     fm, vec = _vectors(spark, root)
     return choose_detector_model(spark, vec, fm, out or scratch_path(spark, "model-choice"), candidates or CANDIDATES)
+
+
+def run_host_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Nine fields about the 255 connections before each connection."""
+    from farfield.operators.traffic import host_history_features
+
+    return host_history_features(tables.connections(spark, root, ["start_ts", "dst_host", "service", "flag"]))
+
+
+def run_attack_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When attacks on each host began and ended, and how large they were."""
+    from farfield.operators.episodes import attack_episodes
+
+    return attack_episodes(tables.connections(spark, root, ["start_ts", "dst_host", "label", "service", "src_bytes"]))
+
+
+def run_classify_attacks(spark: SparkSession, root: str, cutoff: str | None = None, out: str | None = None) -> DataFrame:
+    """Learn attack categories from past connections and predict those of later ones."""
+    from farfield.plans.categories import classify_attacks
+    from farfield.plans.periods import CUTOFF
+
+    conns = materialize(tables.connections(spark, root, ["start_ts", *MODEL_COLUMNS]), spark, "model-input")
+    return classify_attacks(spark, conns, tables.attack_types(spark, root), out or scratch_path(spark, "categories"), cutoff or CUTOFF)
+
+
+def run_gaussian_mixture_anomalies(spark: SparkSession, root: str, k: int = 23, n: int = 100, out: str | None = None) -> DataFrame:
+    """The connections that a mixture of Gaussians over the scaled numeric fields finds least likely."""
+    from farfield.plans.likelihood import mixture_anomalies
+
+    _, vec = _vectors(spark, root, mixed=False, name="scaled-vectors")
+    return mixture_anomalies(spark, vec, out or scratch_path(spark, "mixture"), k, n)
