@@ -43,6 +43,8 @@ SHORT_LIST = 128
 # Shingles in a tile of documents that one task compares with another tile.
 TILE_SHINGLES = 1 << 18
 FILTER_BITS = 1 << 23
+# Row numbers, about 100 MB in an executor's memory.
+MOST_BROADCAST_COPIES = 4_000_000
 SKETCH_SIZE = 256
 
 
@@ -270,19 +272,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         lambda rows: _signatures(rows, words, percent, light, known.value),
         "doc_id long, n_shingles long, set_key binary, lists array<long>, subsets array<long>, sketch binary",
     )
-    signed = cut_lineage(signed)
+    signed = cut_lineage(signed.withColumn("row", F.monotonically_increasing_id()))
 
+    # One row stands for all equal sets.  Few rows are copies as a rule: their numbers then go to all
+    # executors, and the sets themselves need not be shuffled.
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("doc"),
-        F.first("n_shingles").alias("n"),
-        F.first("lists").alias("lists"),
-        F.first("subsets").alias("subsets"),
-        F.first("sketch").alias("sketch"),
-    )
-    classes = cut_lineage(classes)
-    copies = filled.join(classes.select("set_key", "doc"), "set_key").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
-    links = copies.where("a <> b").union(_light_links(classes, percent)).union(_heavy_links(docs, classes, words, percent))
+    firsts = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    copies = filled.select("set_key", "doc_id", "row").join(firsts, "set_key").where("row <> first.row")
+    copies = cut_lineage(copies.select("row", F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")))
+    few = copies.limit(MOST_BROADCAST_COPIES + 1).count() <= MOST_BROADCAST_COPIES
+    classes = filled.join(F.broadcast(copies.select("row")) if few else copies.select("row"), "row", "left_anti")
+    classes = classes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "lists", "subsets", "sketch")
+    if not few:
+        classes = cut_lineage(classes)
+    links = copies.where("a <> b").select("a", "b").distinct()
+    links = links.union(_light_links(classes, percent)).union(_heavy_links(docs, classes, words, percent))
     found = connected_components(links)
     return (
         signed.select("doc_id", "n_shingles")
