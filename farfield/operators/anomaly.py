@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farfield.functions.labels import label_key
 from farfield.functions.shares import ratio
 from farfield.functions.vectors import cosine_distance, squared_distance
-from farfield.operators.joins import bounded_broadcast
+from farfield.operators.joins import bounded_broadcast, join_records
 from farfield.operators.profile import with_category
 from farfield.sources.tables import distinct_connections
 
@@ -54,9 +54,7 @@ def centroid_distance(
     metric: str = "euclidean",
 ) -> DataFrame:
     """``(conn_id, cluster, distance)`` for rows with a vector and an assignment."""
-    assigned = vectors.select("conn_id", "features").join(
-        assignments.select("conn_id", "cluster"), "conn_id", "inner"
-    )
+    assigned = join_records(vectors.select("conn_id", "features"), assignments.select("conn_id", "cluster"))
     return distance_to_assigned(assigned, centres, dims, metric).select(
         "conn_id", "cluster", "distance"
     )

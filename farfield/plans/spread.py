@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farfield.operators.joins import bounded_broadcast
+from farfield.operators.joins import bounded_broadcast, join_records
 from farfield.session import materialize
 
 # Added to every variance, so that constant and equal fields leave the covariance invertible.
@@ -52,7 +52,7 @@ def mahalanobis_distance(vectors: DataFrame, assignments: DataFrame, ridge: floa
     connection's cluster and W the covariance within clusters, pooled over all of them.  The
     vectors less their cluster's mean are written once, as both passes read them.
     """
-    assigned = vectors.select("conn_id", "features").join(assignments.select("conn_id", "cluster"), "conn_id").where("cluster is not null")
+    assigned = join_records(vectors.select("conn_id", "features"), assignments.select("conn_id", "cluster")).where("cluster is not null")
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(array_to_vector(F.col("features")))).alias("mean"))
     joined = assigned.join(bounded_broadcast(means, MAX_BROADCAST_CLUSTERS), "cluster")
     apart = joined.select("conn_id", "cluster", F.zip_with("features", "mean", lambda x, m: x - m).alias("apart"))

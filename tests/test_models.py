@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.vectors import nearest_centre
 from farfield.operators import anomaly, quality
-from farfield.plans import clustering, detector
+from farfield.plans import clustering, detector, spread
 from farfield.plans.features import indicators
 from farfield.sources import tables
 
@@ -142,3 +142,19 @@ def test_many_categories_get_a_slot_each(spark):
     frame = spark.createDataFrame([("v0",), ("v11999",), ("other",)], "f string")
     hot = F.array_position(indicators("f", names), F.lit(1.0))
     assert [r[0] for r in frame.select(hot).collect()] == [1, 12_000, 0]
+
+
+def test_vectors_and_assignments_are_not_broadcast(spark, points, monkeypatch):
+    """Their files are small however many rows they hold."""
+    _, frame = points
+    assigned = frame.select("conn_id", (F.col("conn_id") % 3).cast("int").alias("cluster"))
+    plans = []
+
+    def written(df, *_):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(spread, "materialize", written)
+    assert spread.mahalanobis_distance(frame, assigned).count() == frame.count()
+    assert plans[0].count("BroadcastHashJoin") == 1  # the clusters' means
+    assert "SortMergeJoin" in plans[0]
