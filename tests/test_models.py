@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farfield.functions.vectors import nearest_centre
 from farfield.operators import anomaly, quality
 from farfield.plans import clustering, detector, spread
-from farfield.plans.features import indicators
+from farfield.plans.features import FeatureModel, indicators
 from farfield.sources import tables
 
 
@@ -115,8 +115,6 @@ def test_keyed_sample_is_stable_and_nested(spark, sf0001):
 
 
 def test_predict_label_by_cluster(spark):
-    from farfield.plans.features import FeatureModel
-
     conns = spark.createDataFrame(
         [(1, 1.0, "a."), (2, 2.0, "A"), (3, 9.0, "b."), (4, 11.0, None), (5, 12.0, "B. "), (6, 0.5, None)],
         "conn_id long, x double, label string",
@@ -158,3 +156,19 @@ def test_vectors_and_assignments_are_not_broadcast(spark, points, monkeypatch):
     assert spread.mahalanobis_distance(frame, assigned).count() == frame.count()
     assert plans[0].count("BroadcastHashJoin") == 1  # the clusters' means
     assert "SortMergeJoin" in plans[0]
+
+
+def test_written_vectors_are_sparse_and_in_bounded_files(spark, monkeypatch):
+    monkeypatch.setattr(detector, "VALUES_PER_FILE", 120)
+    fields = [f"f{i}" for i in range(12)]
+    columns = [(F.col("id") % 12 == i).cast("double").alias(f) for i, f in enumerate(fields)]
+    conns = spark.range(0, 60, 1, 1).select(F.col("id").alias("conn_id"), *columns)
+    vectors = detector.vectorise(spark, conns, FeatureModel(fields, []))
+    assert len(vectors.inputFiles()) == 6
+    for row in vectors.collect():
+        assert row.features_sparse.indices.tolist() == [row.conn_id % 12]
+        assert row.features_sparse.toArray().tolist() == row.features
+    dense = clustering.fit_clusters(vectors.drop("features_sparse"), 12)
+    sparse = clustering.fit_clusters(vectors, 12)
+    assert sparse.centres == dense.centres
+    assert sparse.assign(vectors).select("conn_id", "cluster").collect() == dense.assign(vectors).select("conn_id", "cluster").collect()
