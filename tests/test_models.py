@@ -159,7 +159,7 @@ def test_vectors_and_assignments_are_not_broadcast(spark, points, monkeypatch):
 
 
 def test_written_vectors_are_sparse_and_in_bounded_files(spark, monkeypatch):
-    monkeypatch.setattr(detector, "VALUES_PER_FILE", 120)
+    monkeypatch.setattr(detector, "ROWS_PER_FILE", 10)
     fields = [f"f{i}" for i in range(12)]
     columns = [(F.col("id") % 12 == i).cast("double").alias(f) for i, f in enumerate(fields)]
     conns = spark.range(0, 60, 1, 1).select(F.col("id").alias("conn_id"), *columns)
