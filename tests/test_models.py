@@ -172,3 +172,15 @@ def test_written_vectors_are_sparse_and_in_bounded_files(spark, monkeypatch):
     sparse = clustering.fit_clusters(vectors, 12)
     assert sparse.centres == dense.centres
     assert sparse.assign(vectors).select("conn_id", "cluster").collect() == dense.assign(vectors).select("conn_id", "cluster").collect()
+
+
+def test_no_task_reads_many_files_of_vectors(spark, monkeypatch):
+    """However small the files are, and however many, for the caller's own settings stay as they are."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(detector, "ROWS_PER_FILE", 1)
+    conns = spark.range(0, 300, 1, 1).select(F.col("id").alias("conn_id"), F.col("id").cast("double").alias("x"))
+    vectors = detector.vectorise(spark, conns, FeatureModel(["x"], []))
+    held = vectors.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert held[0] <= 4 and held[1] == 300
+    assert vectors.join(conns, "conn_id").count() == 300
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
