@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from conftest import assert_same, duck
 
 from farfield.plans import features, jobs
+from farfield.plans.clustering import with_sparse
+from farfield.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 
 CASES = [
     (jobs.run_index_categories, features.INDEX_CATEGORIES_SQL),
@@ -59,3 +62,13 @@ def test_unseen_values_encode_as_zeros(spark):
                                "conn_id long, x double, c string")
     got = {r.conn_id: r.features for r in model.transform(df).collect()}
     assert got == {1: [2.0, 2.0, 0.0], 2: [2.0, 0.0, 0.0], 3: [2.0, 0.0, 0.0]}
+
+
+def test_generated_vector_code_is_short_enough_to_compile(spark, capsys):
+    """The JVM interprets methods of 8000 bytes or more, many times slower."""
+    rows = [(r, "normal", *[r % (i + 2) for i in range(len(NUMERIC_FIELDS))], *[str(r % 5)] * 3) for r in range(60)]
+    conns = spark.createDataFrame(rows, ["conn_id", "label", *NUMERIC_FIELDS, *CATEGORICAL_FIELDS])
+    model = features.fit_feature_model(conns)
+    with_sparse(model.transform(conns, keep=("conn_id", "label")), model.size).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000, sizes
