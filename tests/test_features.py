@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import statistics
 
 import pytest
 from conftest import assert_same, duck
@@ -72,3 +73,14 @@ def test_generated_vector_code_is_short_enough_to_compile(spark, capsys):
     with_sparse(model.transform(conns, keep=("conn_id", "label")), model.size).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000, sizes
+
+
+def test_deviations_of_indicators_follow_from_counts(spark, monkeypatch):
+    measured = []
+    monkeypatch.setattr(features, "_numeric_deviations", lambda rows, names: measured.append(names) or [1.0])
+    rows = [(float(i), "abbcccc"[i % 7]) for i in range(23)]
+    conns = spark.createDataFrame(rows, "x double, f string")
+    model = features.fit_feature_model(conns, ["x"], ["f"])
+    assert measured == [["x"]]
+    slots = [[float(value == slot) for _, value in rows] for slot in model.slots("f")]
+    assert model.deviations[1:] == pytest.approx([statistics.stdev(s) for s in slots], rel=1e-14)

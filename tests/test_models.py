@@ -184,3 +184,11 @@ def test_no_task_reads_many_files_of_vectors(spark, monkeypatch):
     assert held[0] <= 4 and held[1] == 300
     assert vectors.join(conns, "conn_id").count() == 300
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_arrays_are_made_from_the_written_vectors(spark):
+    """Arrays of mostly zeros take longer to write than to make."""
+    conns = spark.range(0, 20, 1, 1).select(F.col("id").alias("conn_id"), F.col("id").cast("double").alias("x"))
+    vectors = detector.vectorise(spark, conns, FeatureModel(["x"], []))
+    assert spark.read.parquet(*vectors.inputFiles()).columns == ["conn_id", "features_sparse"]
+    assert {r.conn_id: r.features for r in vectors.collect()} == {i: [float(i)] for i in range(20)}
