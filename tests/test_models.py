@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.vectors import nearest_centre
 from farfield.operators import anomaly, quality
-from farfield.plans import clustering, detector, spread
+from farfield.plans import clustering, detector, spread, sweeps
 from farfield.plans.features import FeatureModel, indicators
 from farfield.sources import tables
 
@@ -192,3 +192,22 @@ def test_arrays_are_made_from_the_written_vectors(spark):
     vectors = detector.vectorise(spark, conns, FeatureModel(["x"], []))
     assert spark.read.parquet(*vectors.inputFiles()).columns == ["conn_id", "features_sparse"]
     assert {r.conn_id: r.features for r in vectors.collect()} == {i: [float(i)] for i in range(20)}
+
+
+@pytest.mark.parametrize("scorer", sweeps.SCORERS)
+def test_one_bisecting_fit_serves_all_numbers_of_clusters(spark, monkeypatch, scorer):
+    # Pairs of pairs of groups, of different sizes, so that every split has one best place.
+    rows = [(i, [1000.0 * (g // 4) + 100.0 * (g // 2 % 2) + 10.0 * (g % 2) + i % 3 / 10], f"l{g // 2}")
+            for i, g in enumerate(g for g in range(8) for _ in range(20 + 3 * g))]
+    vectors = spark.createDataFrame(rows, "conn_id long, features array<double>, label string")
+    alone = {}
+    for k in (2, 3, 5, 8):
+        model = clustering.fit_clusters(vectors, k, algorithm="bisecting", tol=None, max_iter=4)
+        assert len(model.centres) == k
+        alone[k] = sweeps.score_fit(model, vectors, scorer)
+    fits = []
+    monkeypatch.setattr(sweeps, "fit_clusters", lambda v, k, **how: fits.append(k) or clustering.fit_clusters(v, k, **how))
+    found = sweeps.sweep(spark, vectors, [sweeps.Stage((2, 3, 5, 8), runs=2, max_iter=4)], scorer, "bisecting").collect()
+    assert fits == [8, 8]
+    assert [(r.run, r.k) for r in found] == [(run, k) for run in (0, 1) for k in (2, 3, 5, 8)]
+    assert [r.score for r in found] == pytest.approx([alone[r.k] for r in found], abs=1e-6)
