@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farfield.plans.detector import Detector, score_connections
+from farfield.plans.detector import ROWS_PER_FILE, Detector, score_connections
 from farfield.schema import CATEGORICAL_FIELDS
+from farfield.session import materialize
 from farfield.sources.feed import good_connection_rows, parse_feed_lines, rejected_lines
 
+# Lines that one task checks, on average.  They take little space on disk, so tasks that read them by
+# size alone would each check millions.
+LINES_PER_TASK = 30_000
+
 
 def score_capture_delivery(spark: SparkSession, lines: DataFrame, detector: Detector, out: str) -> DataFrame:
     """Score one delivery of ``lines (file_name, line_no, line)`` and report on each of its files.
@@ -20,7 +25,9 @@ def score_capture_delivery(spark: SparkSession, lines: DataFrame, detector: Dete
     Returns per file: ``lines``, ``bad``, ``good``, ``unseen`` (good lines with a protocol, service or flag
     that the detector does not know), ``flagged`` and ``farthest``, the largest distance of a good line.
     """
-    parsed = parse_feed_lines(lines)
+    dealt = lines.repartition(lines.count() // LINES_PER_TASK + 1, "file_name", "line_no")
+    # Written once, as the quarantine and the scores both read it, and a vector uses each field several times.
+    parsed = materialize(parse_feed_lines(dealt).drop("line"), spark, "checked-lines", ROWS_PER_FILE)
     rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     known = lambda f: F.array(*[F.lit(v) for v in detector.features.vocab.get(f, [])]).cast("array<string>")
     unseen = F.lit(False)

@@ -14,7 +14,7 @@ from test_feed import GOOD
 from farfield.operators import episodes, traffic
 from farfield.plans import categories, deliveries, jobs, likelihood
 from farfield.plans.clustering import ClusterModel
-from farfield.plans.detector import Detector, feature_space
+from farfield.plans.detector import Detector, feature_space, score_connections
 from farfield.sources.feed import good_connection_rows, parse_feed_lines
 
 START = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
@@ -113,3 +113,19 @@ def test_a_delivery_is_reported_by_file(spark, tmp_path):
         assert sorted(map(tuple, found.collect())) == [("a", 4, 1, 3, 1, 3, 1.0), ("b", 1, 1, 0, 0, 0, None)]
         assert spark.read.parquet(f"{tmp_path}/scores").count() == 3
         assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+
+
+def test_a_delivery_is_checked_once_in_tasks_of_bounded_lines(spark, tmp_path, monkeypatch):
+    # Made-up capture lines in one partition, as a small file gives them.
+    lines = spark.createDataFrame([("a", i, GOOD if i % 4 else "junk") for i in range(400)], "file_name string, line_no long, line string").coalesce(1)
+    space = feature_space(good_connection_rows(parse_feed_lines(lines)), "mixed")
+    detector = Detector(space, ClusterModel("kmeans", "euclidean", 1, [[0.0] * space.size], None, None), 0.5)
+    scored = []
+    monkeypatch.setattr(deliveries, "LINES_PER_TASK", 40, raising=False)
+    monkeypatch.setattr(deliveries, "ROWS_PER_FILE", 10, raising=False)
+    monkeypatch.setattr(deliveries, "score_connections", lambda good, *how, **more: scored.append(good) or score_connections(good, *how, **more))
+    found = deliveries.score_capture_delivery(spark, lines, detector, str(tmp_path)).collect()
+    assert [tuple(r)[:4] for r in found] == [("a", 400, 100, 300)]
+    held = scored[0].groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert held[0] <= 40 and held[1] == 300
+    assert "split(" not in scored[0]._jdf.queryExecution().executedPlan().toString()  # read as fields, not checked again
